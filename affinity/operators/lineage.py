@@ -1,0 +1,25 @@
+"""Reliable checkpoints, which keep iterative plans short and survive the loss of executors."""
+
+from pyspark.sql import DataFrame, Observation
+
+from affinity.functions.expressions import named
+from affinity.session import shared_folder
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and save them in the shared folder."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def checkpoint_measured(rows: DataFrame, /, keep: str = "true", **aggregates: str) -> tuple[DataFrame, dict]:
+    """Checkpoint the rows that satisfy `keep`, and aggregate over all rows in the same pass."""
+    observation = Observation()
+    saved = checkpoint(rows.observe(observation, *named(**aggregates)).where(keep))
+    return saved, observation.get
+
+
+def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint `rows` and count them in the same pass."""
+    saved, found = checkpoint_measured(rows, total="count(*)")
+    return saved, found["total"]
