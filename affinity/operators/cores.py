@@ -5,8 +5,7 @@ likewise. The ratings themselves stay out of the loop. It runs on pair counts th
 once, and only the dropped keys and the rows they cost their partners are shuffled.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from affinity.functions.expressions import named
 from affinity.operators.cleaning import without_keys
-from affinity.operators.degrees import ID_KEYS, KINDS, degrees_by_level, key_columns, pair_counts, sizes_by_level
+from affinity.operators.degrees import ID_KEYS, KINDS, both_ends, degrees_by_level, key_columns, pair_counts, sizes_by_level
 from affinity.operators.edge_index import EdgeIndex
 from affinity.operators.lineage import checkpoint, checkpoint_measured
 from affinity.operators.sampling import SEED
@@ -109,23 +108,36 @@ def peel(pairs: DataFrame, k_values: Sequence[int], rounds: int | None) -> Peeli
     if not k_values or min(k_values) < 1 or (rounds is not None and rounds < 1):
         raise ValueError("the core filter needs k and rounds of at least 1")
     pairs, size = checkpoint_measured(pairs, pairs="count(*)", rows="coalesce(sum(rows), 0)")
+    degrees = checkpoint(both_ends(pairs, "rows").groupBy("kind", "key").agg(*named(degree="sum(rows)")))
     every_k = f"explode(array({', '.join(map(str, k_values))})) AS k"
-    dropped, row_counts, converged = [], [size["rows"] * len(k_values)], False
-
-    with _sides(pairs, size["pairs"]) as (user_side, item_side):
-        while not converged and len(dropped) != rounds:
-            lost_items = dropped[-1].where("kind = 'item'") if dropped else None
-            users = user_side.degrees_without(lost_items, every_k)
-            items = item_side.degrees_without(users.where("degree < k"), every_k)
-            gone, left = checkpoint_measured(
-                users.union(items),
-                keep="degree < k",
-                rows="coalesce(sum(IF(kind = 'item' AND degree >= k, degree, 0)), 0)",
+    weak = degrees.selectExpr(every_k, "kind", "key", "degree", "0L AS lost").where("degree < k")
+    weak_users, weak_items = weak.where("kind = 'user'"), weak.where("kind = 'item'")
+
+    def weakened(index: EdgeIndex, kind: str, partners: DataFrame) -> DataFrame:
+        """The keys that started with k rows or more, and the rows that dropped partners have cost them."""
+        severed = index.send(partners.selectExpr("key AS src", "k")).where("degree >= k")
+        losses = severed.groupBy("dst", "k", "degree").agg(*named(lost="sum(rows)"))
+        return losses.selectExpr("k", f"'{kind}' AS kind", "dst AS key", "degree", "lost")
+
+    dropped, row_counts = [], [size["rows"] * len(k_values)]
+    with (
+        EdgeIndex(_towards("user", pairs, degrees), size["pairs"]) as to_users,
+        EdgeIndex(_towards("item", pairs, degrees), size["pairs"]) as to_items,
+    ):
+        users = weak_users
+        while True:
+            items, gone = checkpoint_measured(
+                weakened(to_items, "item", users).union(weak_items),
+                keep="degree - lost < k",
+                rows="coalesce(sum(IF(degree - lost < k, degree, lost)), 0)",
             )
-            converged = left["rows"] == row_counts[-1]
-            dropped.append(gone.drop("degree"))
-            row_counts.append(left["rows"])
-    return Peeling(pairs, dropped, row_counts[1:], converged)
+            row_counts.append(row_counts[0] - gone["rows"])
+            dropped.append(users.union(items).select("k", "kind", "key"))
+            converged = row_counts[-1] == row_counts[-2]
+            if converged or len(dropped) == rounds:
+                dropped[-1] = checkpoint(dropped[-1])
+                return Peeling(pairs, dropped, row_counts[1:], converged)
+            users = weakened(to_users, "user", items).where("degree - lost < k").union(weak_users)
 
 
 def mark_exits(pairs: DataFrame, drops: DataFrame) -> DataFrame:
@@ -147,52 +159,34 @@ def core_numbers(rows: DataFrame) -> DataFrame:
     of k are settled together rather than one after the other.
     """
     pairs, size = checkpoint_measured(pair_counts(rows), pairs="count(*)", total="sum(rows)")
-    with _sides(pairs, size["pairs"]) as (user_side, item_side):
-        items, total = item_side.degrees.selectExpr("dst AS id", "degree AS core_number"), size["total"]
+    items = pairs.groupBy("item_id").agg(*named(core_number="sum(rows)")).withColumnRenamed("item_id", "id")
+    total = size["total"]
+    with (
+        EdgeIndex(_towards("user", pairs), size["pairs"]) as to_users,
+        EdgeIndex(_towards("item", pairs), size["pairs"]) as to_items,
+    ):
         while True:
-            users = user_side.h_index(items)
-            items, found = checkpoint_measured(item_side.h_index(users), total="sum(core_number)")
+            users = _h_index(to_users, "user", items)
+            items, found = checkpoint_measured(_h_index(to_items, "item", users), total="sum(core_number)")
             if found["total"] == total:
                 return checkpoint(users).union(items)
             total = found["total"]
 
 
-class _Side:
-    """The users or the items, as the receiving ends of the pairs."""
-
-    def __init__(self, kind: str, index: EdgeIndex):
-        self.kind = kind
-        self.index = index
-        self.degrees = index.edges.groupBy("dst").agg(*named(degree="sum(rows)")).persist()
-
-    def degrees_without(self, partners: DataFrame | None, every_k: str) -> DataFrame:
-        """Per `k` and `key`, the rows that don't involve one of the dropped `partners`."""
-        keys, degree = self.degrees.selectExpr("*", every_k), "degree"
-        if partners is not None:
-            severed = self.index.send(partners.selectExpr("key AS src", "k"))
-            losses = severed.groupBy("dst", "k").agg(*named(lost="sum(rows)"))
-            keys, degree = keys.join(losses.hint("shuffle_hash"), ["dst", "k"], "left"), "degree - coalesce(lost, 0)"
-        return keys.selectExpr("k", f"'{self.kind}' AS kind", "dst AS key", f"{degree} AS degree")
+def _towards(kind: str, pairs: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
+    """The pairs as edges that end at the keys of one kind, with the `degree` of that end if given."""
+    dst, src = ID_KEYS if kind == "user" else reversed(ID_KEYS)
+    edges = pairs.selectExpr(f"{src} AS src", f"{dst} AS dst", "rows")
+    if degrees is None:
+        return edges
+    return lookup(edges, degrees.where(f"kind = '{kind}'").selectExpr("key AS dst", "degree"), "dst")
 
-    def h_index(self, partners: DataFrame) -> DataFrame:
-        """The next estimates of the core numbers, given those of the `partners`."""
-        offers = self.index.send(partners.selectExpr("id AS src", "core_number AS level"))
-        # A key has one row per different estimate here, however many partners it has.
-        levels = offers.groupBy("dst", "level").agg(*named(rows="sum(rows)"))
-        support = levels.selectExpr("*", "sum(rows) OVER (PARTITION BY dst ORDER BY level DESC) AS at_least")
-        estimates = support.groupBy("dst").agg(*named(degree="sum(rows)", h="max(least(level, at_least))"))
-        return estimates.selectExpr(f"'{self.kind}' AS kind", "dst AS id", "degree", "h AS core_number")
 
-
-@contextmanager
-def _sides(pairs: DataFrame, pair_count: int) -> Iterator[tuple[_Side, _Side]]:
-    with (
-        EdgeIndex(pairs.selectExpr("item_id AS src", "user_id AS dst", "rows"), pair_count) as to_users,
-        EdgeIndex(pairs.selectExpr("user_id AS src", "item_id AS dst", "rows"), pair_count) as to_items,
-    ):
-        sides = _Side("user", to_users), _Side("item", to_items)
-        try:
-            yield sides
-        finally:
-            for side in sides:
-                side.degrees.unpersist()
+def _h_index(index: EdgeIndex, kind: str, partners: DataFrame) -> DataFrame:
+    """The next estimates of one kind's core numbers, given those of the `partners`."""
+    offers = index.send(partners.selectExpr("id AS src", "core_number AS level"))
+    # A key has one row per different estimate here, however many partners it has.
+    levels = offers.groupBy("dst", "level").agg(*named(rows="sum(rows)"))
+    support = levels.selectExpr("*", "sum(rows) OVER (PARTITION BY dst ORDER BY level DESC) AS at_least")
+    estimates = support.groupBy("dst").agg(*named(degree="sum(rows)", h="max(least(level, at_least))"))
+    return estimates.selectExpr(f"'{kind}' AS kind", "dst AS id", "degree", "h AS core_number")

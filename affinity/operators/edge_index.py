@@ -26,7 +26,8 @@ class EdgeIndex:
 
     def __init__(self, edges: DataFrame, edge_count: int):
         spark = edges.sparkSession
-        self.partitions = task_count(spark, edge_count, FEWEST_EDGES_PER_TASK, MOST_EDGES_PER_TASK)
+        # Spark doesn't treat a single partition as a layout worth keeping.
+        self.partitions = max(2, task_count(spark, edge_count, FEWEST_EDGES_PER_TASK, MOST_EDGES_PER_TASK))
         if fits_broadcast(spark, edge_count):
             self._hubs = None
             self.edges = edges.repartition(self.partitions, "dst").persist()
