@@ -67,5 +67,10 @@ def min_max(value: str, low: str, high: str) -> str:
 
 
 def dot(left: str, right: str, width: int) -> str:
-    """The dot product of two arrays, written out because array lambdas aren't compiled."""
-    return "(" + " + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(width)) + ")"
+    """The dot product of two arrays of `width` values.
+
+    It is written out because array lambdas are interpreted. The first term is a lambda all the
+    same: it keeps the sum out of whole-stage code, where it would be one method too large to compile.
+    """
+    first = f"transform(array({left}[0]), x -> x * {right}[0])[0]"
+    return "(" + " + ".join([first, *(f"{left}[{i}] * {right}[{i}]" for i in range(1, width))]) + ")"

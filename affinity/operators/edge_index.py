@@ -11,6 +11,8 @@ from affinity.session import task_count
 
 FEWEST_EDGES_PER_TASK = 50_000
 MOST_EDGES_PER_TASK = 4_000_000
+# Only vertices with an edge have state, which bounds its size by the number of edges.
+STATE_VALUES_PER_EDGE = 6
 
 
 class EdgeIndex:
@@ -28,7 +30,7 @@ class EdgeIndex:
         spark = edges.sparkSession
         # Spark doesn't treat a single partition as a layout worth keeping.
         self.partitions = max(2, task_count(spark, edge_count, FEWEST_EDGES_PER_TASK, MOST_EDGES_PER_TASK))
-        if fits_broadcast(spark, edge_count):
+        if fits_broadcast(spark, edge_count * STATE_VALUES_PER_EDGE):
             self._hubs = None
             self.edges = edges.repartition(self.partitions, "dst").persist()
             return

@@ -52,7 +52,7 @@ def related_items(ratings: DataFrame, k: int = LIST_LENGTH, rounds: int = ROUNDS
     """For each item, the `k` other items that PageRank from it scores highest."""
     offset = item_offset(ratings)
     items = ratings.selectExpr(f"item_id + {offset}L AS vertex_id")
-    state = MultiPageRank(ranking_graph(ratings, offset).edges, items, offset, keep).final(rounds, "item")
+    state = MultiPageRank(ranking_graph(ratings, offset).edges, items, offset, keep).after(rounds, "item")
     scores = score_rows(state).selectExpr(
         f"source - {offset}L AS item_id", f"vertex_id - {offset}L AS related_item_id", "score"
     )
@@ -72,7 +72,7 @@ def estimate_top_items(
     offset = item_offset(ratings)
     backwards = ranking_graph(ratings, offset).edges.selectExpr("dst AS src", "src AS dst", "weight")
     items = ratings.selectExpr(f"item_id + {offset}L AS vertex_id")
-    state = MultiPageRank(backwards, items, offset, max(keep, k)).final(rounds, "user")
+    state = MultiPageRank(backwards, items, offset, max(keep, k)).after(rounds, "user")
     wanted = state.join(users.selectExpr("user_id AS vertex_id").distinct(), "vertex_id", "left_semi")
     scores = score_rows(wanted).selectExpr("vertex_id AS user_id", f"source - {offset}L AS item_id", "score")
     return top_lists(scores, k)

@@ -5,18 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Narrow tables of up to this many rows may be broadcast once they have been counted.
-BROADCAST_ROWS = 1_000_000
+# A table may be broadcast once it has been counted and holds at most this many values (about 100 MB).
+BROADCAST_VALUES = 12_500_000
 # The most rows that one task unfolds from a single row.
 REPEAT_CHUNK = 100_000
 
 Order = Sequence[Column | str]
 
 
-def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
-    """Whether a counted table may be broadcast; never, if the session has broadcasts turned off."""
+def fits_broadcast(spark: SparkSession, value_count: int) -> bool:
+    """Whether a table of so many values may be broadcast; never, if the session has broadcasts turned off."""
     turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return row_count <= BROADCAST_ROWS and not turned_off
+    return value_count <= BROADCAST_VALUES and not turned_off
+
+
+def sized(table: DataFrame, value_count: int) -> DataFrame:
+    """Mark a counted table for a broadcast join if it fits one, and for a shuffle join if not.
+
+    Spark's own estimate is far too low for rows that hold lists or come from unfolding others.
+    """
+    return table.hint("broadcast" if fits_broadcast(table.sparkSession, value_count) else "merge")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -201,7 +201,7 @@ def _pagerank_stage(
     stages: Stages, name: str, graph: Graph, offset: int, train: DataFrame, test: DataFrame, k: int
 ) -> DataFrame:
     def build() -> DataFrame:
-        return pagerank_lists(user_pagerank(graph.edges, test, offset).final(kind="item"), offset, train, k)
+        return pagerank_lists(user_pagerank(graph.edges, test, offset).after(kind="item"), offset, train, k)
 
     lists = stages.run("pagerank_lists", build, [f"graph/{name}/edges", "test"], k=k)
     report_rows("overlap", overlap_check(lists, test))

@@ -34,8 +34,7 @@ def item_feature_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def user_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's taste: the rating-weighted mean of the features of the items they rated."""
-    ratings = load_table(spark, sf_dir, "interactions")
-    return content.user_profiles(ratings, content.item_features(ratings))
+    return content.user_profiles(load_table(spark, sf_dir, "interactions"))
 
 
 def content_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Iterative jobs checkpoint often; this lets Spark drop the checkpoints no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # They also repeat the same plans, whose compiled code should stay cached.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site per column costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,5 +1,6 @@
+import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -14,6 +15,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.master": "local[*, 2]",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
@@ -34,6 +38,24 @@ def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     }
 
 
+@pytest.fixture
+def reports(caplog: pytest.LogCaptureFixture) -> Callable[[str], list[dict]]:
+    """A function that returns the figures reported so far for an event."""
+
+    def of_event(event: str) -> list[dict]:
+        lines = [json.loads(record.message) for record in caplog.records if record.name == "affinity"]
+        return [line for line in lines if line["event"] == event]
+
+    return of_event
+
+
+@pytest.fixture(params=["small_plans", "large_plans"])
+def both_plans(request: pytest.FixtureRequest) -> None:
+    """Run a test once with the plans of small inputs and once with those of large ones."""
+    if request.param == "large_plans":
+        request.getfixturevalue("large_plans")
+
+
 @pytest.fixture
 def large_plans(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the plans of large ones: no broadcasts, and no merging of partitions."""

@@ -1,9 +1,10 @@
 """Helpers that the tests share."""
 
+import io
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -60,6 +61,19 @@ def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) ->
         assert _close(left, right), f"{left} != {right}"
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution ended up with."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    sizes = Counter(row[0] for row in rows.selectExpr("spark_partition_id()").collect())
+    return max(sizes.values()) / sizes.total()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in settings}
