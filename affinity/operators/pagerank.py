@@ -18,7 +18,6 @@ from affinity.operators.graph import Graph
 from affinity.operators.lineage import checkpoint, checkpoint_counted, checkpoint_measured
 from affinity.operators.ranking import best_first
 from affinity.operators.skew import lookup, top_overall
-from affinity.sources.tables import small_table
 
 RESTART = 0.15
 DEFAULT_SOURCE = 10
@@ -186,8 +185,7 @@ def _index(graph: Graph) -> EdgeIndex:
 
 
 def _start(graph: Graph, source: int | None) -> DataFrame:
-    rows = [] if source is None else [(source, 1.0)]
-    return small_table(graph.edges.sparkSession, rows, "src bigint, score double")
+    return graph.vertices.where(f"vertex_id = {bigint(source)}").selectExpr("vertex_id AS src", "1D AS score")
 
 
 def _with_scores(vertices: DataFrame, scores: DataFrame) -> DataFrame:

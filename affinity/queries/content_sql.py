@@ -27,7 +27,7 @@ _ITEM_TOTAL = "(SELECT count(DISTINCT item_id) FROM interactions)"
 _TOKENS = r"""
 SELECT item_id, unnest(string_split(rtrim(text, ' '), ' ')) AS term
 FROM (
-    SELECT item_id, regexp_replace(lower(replace(body, 'İ', 'i̇')), '[\t\n\v\f\r]', ' ', 'g') AS text
+    SELECT item_id, regexp_replace(lower(replace(body, 'İ', 'i' || chr(775))), '[\t\n\v\f\r]', ' ', 'g') AS text
     FROM (SELECT *, concat_ws(' ', summary, review_text) AS body FROM interactions)
     QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY unix_time DESC NULLS LAST, user_id DESC, body DESC) = 1
 )

@@ -9,10 +9,10 @@ DAY = 86_400
 _random = random.Random(7)
 _pick = _random.choice
 
-USER_KEYS = ["", "u", "U", "u ", "ü", "ü", "￮", "😀", "007", "7", "true", "{u}", "a'b"]
+USER_KEYS = ["", "u", "U", "u ", "\u00fc", "u\u0308", "\uffee", "😀", "007", "7", "true", "{u}", "a'b"]
 ITEM_KEYS = ["", "p", "P", "0012", "12", "é", "[p]", "u"]
 VOTES = [None, "", "3", "1,234", " 7 ", "+4", "-2", "007", "2.5", "1 234", "n/a", "2147483647", "2147483648", "٣"]
-TEXTS = [None, "", " ", "\t\n", "Good", "good  GOOD good. ", " lead", "a b", "x\x0by\x0cz\r\n", "İ É é 😀"]
+TEXTS = [None, "", " ", "\t\n", "Good", "good  GOOD good. ", " lead", "a\u00a0b", "x\x0by\x0cz\r\n", "İ É e\u0301 😀"]
 TIMES = [None, 0, -DAY, 30 * DAY - 1, 30 * DAY, 15_000 * DAY, 15_001 * DAY, 15_000_000 * DAY]
 STARS = [0.0, 0.5, 1.0, 3.0, 4.0, 5.0, 5.0]
 MARKS = [True, True, True, None, False]
@@ -88,7 +88,7 @@ _train += [
     (50, 40, 0.0, None, None, 0, None, None),
     (51, 41, 3.0, None, None, 0, " ", None),
     (52, 1, 0.0, DAY, False, 0, "only zero ratings", ""),
-    (53, 42, 2.0, DAY, True, 0, "￮", None),
+    (53, 42, 2.0, DAY, True, 0, "\uffee", None),
     (53, 42, 2.0, DAY, True, 0, "😀", None),
     *((54, item, 1.0, None, True, 1, "has rated them all", None) for item in ITEMS),
 ]

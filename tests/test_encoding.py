@@ -25,7 +25,7 @@ def test_arbitrary_ids_match_keys_one_to_one(spark, folders, large_plans, data):
 
 
 def test_alphabetical_order_is_by_code_point(spark):
-    keys = ["", "Z", "a", "a ", "é", "￮", "😀"]
+    keys = ["", "Z", "a", "a ", "é", "\uffee", "😀"]
     users = build_dictionary(keyed(spark, *((key, "x") for key in keys)), "alphabetical").where("kind = 'user'")
     assert {row.text_key: row.id for row in users.collect()} == {key: n for n, key in enumerate(keys, start=1)}
 
