@@ -4,29 +4,37 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-ListColumn = pa.Array | pa.ChunkedArray
+ArrowColumn = pa.Array | pa.ChunkedArray
 
 
-def lengths(column: ListColumn) -> np.ndarray:
+def lengths(column: ArrowColumn) -> np.ndarray:
     """The length of each list, 0 for null."""
     return np.asarray(pc.list_value_length(column).fill_null(0), dtype=np.int64)
 
 
-def values(column: ListColumn, field: str | None = None) -> np.ndarray:
+def values(column: ArrowColumn, field: str | None = None) -> np.ndarray:
     """The elements of all lists end to end, or one `field` of them if they are structs."""
     flat = pc.list_flatten(column)
     return np.asarray(flat if field is None else pc.struct_field(flat, field))
 
 
-def matrix(column: ListColumn, width: int, dtype: type = np.float32) -> np.ndarray:
-    """Lists of `width` numbers as the rows of a matrix; a null list gives zeros."""
+def matrix(column: ArrowColumn, width: int, dtype: type = np.float32) -> np.ndarray:
+    """Lists of `width` numbers as the rows of a matrix, which may be read-only; a null list gives zeros."""
     sizes = lengths(column)
     present = sizes > 0
     if (sizes[present] != width).any():
         raise ValueError(f"all vectors must have {width} values")
-    rows = np.zeros((len(sizes), width), dtype)
-    rows[present] = values(column).reshape(present.sum(), width)
-    return rows
+    rows = values(column).reshape(present.sum(), width).astype(dtype, copy=False)
+    if present.all():
+        return rows
+    padded = np.zeros((len(sizes), width), dtype)
+    padded[present] = rows
+    return padded
+
+
+def positions(ids: ArrowColumn, among: ArrowColumn) -> np.ndarray:
+    """Where each of the `ids` stands in the column `among`, which must hold them all."""
+    return np.asarray(pc.index_in(ids, among), dtype=np.int64)
 
 
 def lists(elements: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
@@ -46,8 +54,8 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def add_rows(totals: np.ndarray, positions: np.ndarray, rows: np.ndarray) -> None:
-    """Add `rows` to ``totals[positions]`` in place; positions may repeat."""
+def add_rows(totals: np.ndarray, targets: np.ndarray, rows: np.ndarray) -> None:
+    """Add `rows` to ``totals[targets]`` in place; targets may repeat."""
     width = totals.shape[1]
-    cells = positions.reshape(-1, 1) * width + np.arange(width)
+    cells = targets.reshape(-1, 1) * width + np.arange(width)
     np.add.at(totals.reshape(-1), cells.ravel(), rows.ravel())

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.expressions import vote_count
+from affinity.lineage import checkpoint
 from affinity.operators.degrees import KINDS, degrees, key_columns
-from affinity.operators.lineage import checkpoint
 from affinity.operators.skew import lookup
 
 NOT_UNVERIFIED = "verified OR verified IS NULL"

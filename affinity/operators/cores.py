@@ -12,10 +12,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from affinity.functions.expressions import named
+from affinity.lineage import checkpoint, checkpoint_measured
 from affinity.operators.cleaning import without_keys
-from affinity.operators.degrees import ID_KEYS, KINDS, both_ends, degrees_by_level, key_columns, pair_counts, sizes_by_level
+from affinity.operators.degrees import (
+    ID_KEYS,
+    KINDS,
+    both_ends,
+    degrees_by_level,
+    key_columns,
+    pair_counts,
+    sizes_by_level,
+)
 from affinity.operators.edge_index import EdgeIndex
-from affinity.operators.lineage import checkpoint, checkpoint_measured
 from affinity.operators.sampling import SEED
 from affinity.operators.skew import lookup
 

@@ -5,7 +5,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affinity.operators.lineage import checkpoint
+from affinity.lineage import checkpoint
 from affinity.operators.skew import fits_broadcast
 from affinity.session import task_count
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.expressions import named
+from affinity.lineage import checkpoint
 from affinity.operators.degrees import ID_KEYS, KINDS, TEXT_KEYS, degrees, key_columns
-from affinity.operators.lineage import checkpoint
 from affinity.operators.numbering import number_rows
 from affinity.operators.skew import Order, lookup
 

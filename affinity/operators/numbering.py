@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.functions.expressions import named
-from affinity.operators.lineage import checkpoint
+from affinity.lineage import checkpoint
 from affinity.operators.skew import Order
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.

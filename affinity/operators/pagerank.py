@@ -13,9 +13,9 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame
 
 from affinity.functions.expressions import bigint, double, named
+from affinity.lineage import checkpoint, checkpoint_counted, checkpoint_measured
 from affinity.operators.edge_index import EdgeIndex
 from affinity.operators.graph import Graph
-from affinity.operators.lineage import checkpoint, checkpoint_counted, checkpoint_measured
 from affinity.operators.ranking import best_first
 from affinity.operators.skew import lookup, top_overall
 

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from affinity.functions.expressions import engagement_weight
+from affinity.lineage import checkpoint
 from affinity.operators.content import content_scores
 from affinity.operators.graph import Graph, item_offset, own_ids, ranking_graph
-from affinity.operators.lineage import checkpoint
 from affinity.operators.multi_pagerank import KEEP, ROUNDS, MultiPageRank, score_rows
 from affinity.operators.ranking import LIST_LENGTH, POOL_SIZE, best_first, drop_seen, popular_items, top_lists
 from affinity.operators.retrieval import approximate_best_items, best_items

@@ -6,8 +6,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from affinity.functions.expressions import double, named, row_draw
+from affinity.lineage import checkpoint
 from affinity.operators.degrees import key_columns
-from affinity.operators.lineage import checkpoint
 from affinity.operators.numbering import number_rows
 from affinity.operators.skew import lookup, repeat_rows
 

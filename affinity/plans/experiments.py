@@ -16,7 +16,7 @@ from affinity.operators.encoding import encode_ids
 from affinity.operators.graph import Graph, item_offset, ranking_graph
 from affinity.operators.metrics import hit_user_metrics, overlap_check
 from affinity.operators.pagerank import DEFAULT_SOURCE, RESTART, personalized_pagerank, top_items
-from affinity.operators.profiling import column_summary
+from affinity.operators.profiling import column_summary, dataset_counts
 from affinity.operators.ranking import LIST_LENGTH, POOL_SIZE
 from affinity.operators.recommenders import embedding_lists, pagerank_lists, user_pagerank, walk_embeddings
 from affinity.operators.sampling import SEED, fold_rows, split_by_chance
@@ -58,6 +58,7 @@ def prepare_graph(spark: SparkSession, raw: str, base: str, k: int = 2, rounds:
     """
     stages = Stages(spark, base)
     cleaned = _ratings_stage(stages, raw)
+    report_rows("cleaned", dataset_counts(cleaned))
     report_rows("cleaned column", column_summary(cleaned))
     core = stages.run("core", lambda: reported_core(cleaned, k, rounds), ["cleaned"], k=k, rounds=rounds)
     encoded = stages.run("encoded", lambda: _encode_alphabetically(core), ["core"])

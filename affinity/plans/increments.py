@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.functions.expressions import named
+from affinity.lineage import checkpoint
 from affinity.operators.cleaning import complete_reviews
 from affinity.operators.encoding import new_entries
 from affinity.operators.graph import distinct_ratings
-from affinity.operators.lineage import checkpoint
 from affinity.operators.skew import lookup
 from affinity.plans.preparation import read_ratings
 from affinity.reporting import report
 from affinity.sources.keyed_table import KeyedTable
 
 DICTIONARY_COLUMNS = "kind string, text_key string, id bigint, added_by string"
-EDGE_COLUMNS = "src_kind string, src bigint, dst bigint, rating double, weight double, added_by string, scaled_by string"
+EDGE_COLUMNS = (
+    "src_kind string, src bigint, dst bigint, rating double, weight double, added_by string, scaled_by string"
+)
 SOURCE_KEYS = ["src_kind", "src"]
 EDGE_KEYS = [*SOURCE_KEYS, "dst", "rating"]
 
@@ -56,8 +58,8 @@ def merge_ratings(ratings: DataFrame, folder: str, delivery: str) -> DataFrame:
     added = checkpoint(offered.join(stored, EDGE_KEYS, "left_anti").withColumn("added_by", F.lit(delivery)))
     affected = lookup(stored, added.select(*SOURCE_KEYS).distinct(), SOURCE_KEYS, "left_semi").unionByName(added)
     totals = affected.groupBy(*SOURCE_KEYS).agg(*named(total="sum(rating)"))
-    weighted = lookup(affected, totals, SOURCE_KEYS).selectExpr(*affected.columns, "try_divide(rating, total) AS weight")
-    written = table.upsert(weighted.withColumn("scaled_by", F.lit(delivery)))
+    weighted = lookup(affected, totals, SOURCE_KEYS).selectExpr("*", "try_divide(rating, total) AS weight")
+    written = table.upsert(weighted.drop("total").withColumn("scaled_by", F.lit(delivery)))
     report("graph merged", delivery=delivery, edges_written=written)
 
     status = F.when(F.col("added_by") == delivery, "new").when(F.col("scaled_by") == delivery, "rescaled")

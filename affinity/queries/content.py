@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from affinity.lineage import checkpoint
 from affinity.operators import content, ranking
-from affinity.operators.lineage import checkpoint
 from affinity.operators.profiling import value_summary
 from affinity.operators.recommenders import outside_candidates
 from affinity.plans import recommending, tuning

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from affinity.operators.lineage import checkpoint_measured
+from affinity.lineage import checkpoint_measured
 from affinity.sources.files import Location
 
 SETTLED = "settled"

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from affinity.functions.expressions import named
+from affinity.lineage import checkpoint
 from affinity.operators.cleaning import clean_reviews, trusted_reviews
 from affinity.operators.content import item_activity
 from affinity.operators.degrees import ID_KEYS, degrees
-from affinity.operators.lineage import checkpoint
 from affinity.operators.ranking import LIST_LENGTH, best_first, top_lists
 from affinity.operators.skew import top_per_group
 from affinity.reporting import report

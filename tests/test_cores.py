@@ -43,7 +43,8 @@ def test_core_numbers_match_peeling_for_every_k(spark, folders, both_plans, data
         if not pairs:
             break
         deepest |= {end: k for pair in pairs for end in zip(("user", "item"), pair)}
-    assert bag(cores.core_numbers(spark, folders[data])) == Counter((*end, degrees[end], deepest[end]) for end in degrees)
+    expected = Counter((*end, degrees[end], deepest[end]) for end in degrees)
+    assert bag(cores.core_numbers(spark, folders[data])) == expected
 
 
 @pytest.mark.parametrize("data", ["medium", "awkward", "empty"])

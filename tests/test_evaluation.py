@@ -43,7 +43,8 @@ def test_the_export_is_sorted_across_files_and_replaces_the_last_one(spark, fold
     export_unseen(spark, *inputs, str(tmp_path), k=5)
     stored = export_unseen(spark, *inputs, str(tmp_path), k=2)
     lines = [json.loads(line) for file in sorted(tmp_path.glob("part-*")) for line in file.read_text().splitlines()]
-    assert [(line["user_id"], line["rank_pos"]) for line in lines] == sorted(stored.select("user_id", "rank_pos").collect())
+    written = [(line["user_id"], line["rank_pos"]) for line in lines]
+    assert written == sorted(stored.select("user_id", "rank_pos").collect())
     assert {line["rank_pos"] for line in lines} == {1, 2}
 
 

@@ -97,7 +97,8 @@ def test_no_ratings_give_no_scores(spark, folders, query):
 
 @pytest.mark.parametrize("kind", [None, "item"])
 def test_small_blocks_and_split_hubs_give_the_same_scores(spark, folders, both_plans, kind):
-    ratings, rows = load_table(spark, folders["awkward"], "interactions"), table_rows(folders["awkward"], "interactions")
+    ratings = load_table(spark, folders["awkward"], "interactions")
+    rows = table_rows(folders["awkward"], "interactions")
     offset = item_offset(ratings)
     sources = ratings.selectExpr("user_id AS vertex_id")
     spread = MultiPageRank(ranking_graph(ratings, offset).edges, sources, offset, keep=4, block_entries=60)

@@ -80,7 +80,7 @@ def test_lists_are_full_even_at_the_lowest_recall(spark, noise):
 def test_approximate_retrieval_by_stored_vectors(spark, folders, data):
     kinds = dict(table_rows(folders[data], "graph_vertices"))
     vectors = table_rows(folders[data], "vertex_vectors")
-    users, items = ({n: vector for n, vector in vectors if vector and kinds.get(n) == kind} for kind in ("user", "item"))
+    users, items = ({n: v for n, v in vectors if v and kinds.get(n) == kind} for kind in ("user", "item"))
     found = embeddings.dot_product_retrieval_approx(spark, folders[data])
     rows = found.select("user_vertex_id", "item_vertex_id", "score", "rank_pos").collect()
     assert {row[0] for row in rows} == set(users)

@@ -3,7 +3,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from affinity.operators.lineage import checkpoint_measured
+from affinity.lineage import checkpoint_measured
 from affinity.reporting import MAX_REPORT_ROWS, report_rows
 from affinity.session import new_folder, shared_folder, task_count
 

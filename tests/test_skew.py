@@ -6,9 +6,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from affinity.lineage import checkpoint_counted
 from affinity.operators.edge_index import EdgeIndex
 from affinity.operators.graph import normalize
-from affinity.operators.lineage import checkpoint_counted
 from affinity.operators.numbering import number_rows, running_total
 from affinity.operators.skew import BROADCAST_VALUES, lookup, repeat_rows, sized, top_per_group
 from affinity.sources.tables import small_table
@@ -23,7 +23,8 @@ SMALL_THRESHOLDS = {
 
 
 def hub_edges(spark, count=30_000):
-    return spark.range(count, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 997) AS src", "id AS dst", "1D AS weight")
+    numbers = spark.range(count, numPartitions=8)
+    return numbers.selectExpr("IF(id % 3 = 0, 0, id % 997) AS src", "id AS dst", "1D AS weight")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
