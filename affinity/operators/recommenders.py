@@ -4,15 +4,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from affinity.functions.expressions import engagement_weight
+from affinity.functions.expressions import bigint, engagement_weight
 from affinity.lineage import checkpoint
 from affinity.operators.content import content_scores
 from affinity.operators.graph import Graph, item_offset, own_ids, ranking_graph
 from affinity.operators.multi_pagerank import KEEP, ROUNDS, MultiPageRank, score_rows
+from affinity.operators.pagerank import DEFAULT_SOURCE, choose_source, personalized_pagerank
 from affinity.operators.ranking import LIST_LENGTH, POOL_SIZE, best_first, drop_seen, popular_items, top_lists
 from affinity.operators.retrieval import approximate_best_items, best_items
 from affinity.operators.sampling import SEED
-from affinity.operators.skew import top_per_group
+from affinity.operators.skew import top_overall, top_per_group
 from affinity.operators.skipgram import SkipGram, train_vectors
 from affinity.operators.walks import UNIFORM, random_walks
 
@@ -33,6 +34,17 @@ class Walks:
         return random_walks(ratings, offset, weight, self.per_vertex, self.length, self.seed)
 
 
+def unseen_items_for(ratings: DataFrame, user: int = DEFAULT_SOURCE, k: int = 10, rounds: int = 10) -> DataFrame:
+    """One user's `k` best unseen items by unpruned PageRank; the smallest user's, if `user` is unknown."""
+    offset = item_offset(ratings)
+    graph = Graph(*map(checkpoint, ranking_graph(ratings, offset)))
+    source = choose_source(graph.vertices, user)
+    reached = personalized_pagerank(graph, source, rounds=rounds).scores.where("kind = 'item' AND score > 0")
+    scores = reached.selectExpr(f"{bigint(source)} AS user_id", f"vertex_id - {offset}L AS item_id", "score")
+    unseen = drop_seen(scores, ratings.where(f"user_id = {bigint(source)}"))
+    return top_overall(unseen, best_first("float(score)", "item_id"), k)
+
+
 def user_pagerank(edges: DataFrame, users: DataFrame, offset: int, keep: int = KEEP) -> MultiPageRank:
     """Multi-source PageRank from every `user_id` in `users` that has an edge."""
     # The id of a user whom the graph doesn't know may be that of an item vertex.

@@ -52,10 +52,11 @@ def merge_ratings(ratings: DataFrame, folder: str, delivery: str) -> DataFrame:
     """
     table = KeyedTable(ratings.sparkSession, folder, EDGE_COLUMNS, EDGE_KEYS, bucket_by=SOURCE_KEYS)
     both_ways = "stack(2, 'user', user_id, item_id, 'item', item_id, user_id) AS (src_kind, src, dst)"
-    offered = checkpoint(distinct_ratings(ratings).selectExpr(both_ways, "rating"))
-    stored = table.read_near(offered).select(*EDGE_KEYS, "added_by")
+    stored = table.read_near(ratings.selectExpr(both_ways)).select(*EDGE_KEYS, "added_by")
+    known = stored.where("src_kind = 'user'").selectExpr("src AS user_id", "dst AS item_id", "rating")
+    unknown = checkpoint(distinct_ratings(ratings).join(known, known.columns, "left_anti"))
 
-    added = checkpoint(offered.join(stored, EDGE_KEYS, "left_anti").withColumn("added_by", F.lit(delivery)))
+    added = unknown.selectExpr(both_ways, "rating").withColumn("added_by", F.lit(delivery))
     affected = lookup(stored, added.select(*SOURCE_KEYS).distinct(), SOURCE_KEYS, "left_semi").unionByName(added)
     totals = affected.groupBy(*SOURCE_KEYS).agg(*named(total="sum(rating)"))
     weighted = lookup(affected, totals, SOURCE_KEYS).selectExpr("*", "try_divide(rating, total) AS weight")

@@ -5,6 +5,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from affinity.lineage import checkpoint
 from affinity.operators.cleaning import VALUE_NAMES, active_only, clean_reviews, complete_reviews, trusted_reviews
 from affinity.operators.cores import core_sweep, k_core
 from affinity.operators.encoding import IdOrder, encode_ids
@@ -105,13 +106,16 @@ def active_reviews(spark: SparkSession, raw: str, min_rows: int = 5, sample: flo
     """The rows that :func:`load_reviews` stores."""
     report("reading", folder=raw, schema=REVIEW_FIELDS.simpleString())
     cleaned = clean_reviews(sample_rows(read_reviews(spark, raw, REVIEW_FIELDS), sample))
-    return active_only(cleaned, min_rows, min_rows)
+    # The filter reads its input twice, and parsing is the expensive part.
+    return active_only(checkpoint(cleaned), min_rows, min_rows)
 
 
 def audit_lines(lines: DataFrame, quarantine: str) -> DataFrame:
     """:func:`audit_raw_files` for a table of `line_id`, `file_name` and `json_text`."""
-    classified = classify_lines(lines)
-    store_and_report(classified.where("line_class IN ('malformed', 'incomplete')"), quarantine, "quarantine")
+    rejected = "line_class IN ('malformed', 'incomplete')"
+    text_if_rejected = f"IF({rejected}, json_text, NULL) AS json_text"
+    classified = checkpoint(classify_lines(lines).selectExpr("line_id", "file_name", text_if_rejected, "line_class"))
+    store_and_report(classified.where(rejected), quarantine, "quarantine")
     return count_line_classes(classified)
 
 

@@ -56,6 +56,11 @@ def review_column_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profiling.column_summary(cleaning.complete_ratings(load_table(spark, sf_dir, "reviews")))
 
 
+def dataset_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The exact numbers of complete reviews and of their users and items."""
+    return profiling.dataset_counts(cleaning.complete_ratings(load_table(spark, sf_dir, "reviews")))
+
+
 def approx_dataset_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A quick size check: the complete reviews, and estimates of their users, items and pairs."""
     return profiling.estimate_counts(cleaning.complete_ratings(load_table(spark, sf_dir, "reviews")))

@@ -100,6 +100,8 @@ FROM classified GROUP BY file_name
 
 _SIZES = "count(*) AS row_count, count(DISTINCT reviewer_id) AS user_count, count(DISTINCT asin) AS item_count"
 
+DATASET_COUNTS = f"SELECT {_SIZES} FROM ({COMPLETE_RATINGS})"
+
 CLEANING_FUNNEL = f"""
 WITH complete AS ({COMPLETE_REVIEWS}),
 trusted AS (SELECT * FROM complete WHERE verified IS NOT FALSE),

@@ -1,7 +1,7 @@
 """DuckDB statements of the results in :mod:`affinity.queries.pagerank`."""
 
 from affinity.queries.evaluation_sql import means, top_lists, user_metrics
-from affinity.queries.graphs_sql import ITEM_OFFSET, normalized, symmetrized, two_way
+from affinity.queries.graphs_sql import ITEM_OFFSET, TYPED_VERTICES, normalized, symmetrized, two_way
 
 DEFAULT_SOURCE = "SELECT vertex_id FROM listed WHERE kind = 'user' ORDER BY vertex_id != 10, vertex_id LIMIT 1"
 
@@ -66,6 +66,16 @@ CONVERGENCE_TRACE = f"{single_source(_VERTICES, _EDGES, 20)} SELECT * FROM trace
 
 _LINKS = normalized(two_way("(SELECT DISTINCT user_id, item_id, rating FROM interactions WHERE rating > 0)", "rating"))
 
+_REACHED_UNSEEN_ITEMS = """
+SELECT * FROM (SELECT (FROM origin) AS user_id, id AS item_id, score FROM scores WHERE kind = 'item' AND score > 0)
+ANTI JOIN interactions USING (user_id, item_id)
+"""
+
+UNSEEN_TOP_ITEMS = f"""
+{single_source(TYPED_VERTICES, _LINKS, 10, "max_change < 1e-6")}
+{top_lists(_REACHED_UNSEEN_ITEMS, 10, "score::FLOAT")}
+"""
+
 
 def pruned_scores(keep: int = 100, sources: str = f"SELECT user_id FROM holdout WHERE user_id < {ITEM_OFFSET}") -> str:
     """The scores that each vertex retains after each of twelve rounds."""
