@@ -3,13 +3,22 @@
 from pyspark.sql import DataFrame, Observation
 
 from affinity.functions.expressions import named
-from affinity.session import shared_folder
+from affinity.session import shared_folder, temporary_settings
+
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and save them in the shared folder."""
+    """Compute `rows` once and save them in the shared folder.
+
+    Nothing reads the shuffles behind a checkpoint again, so Spark is asked to release them at
+    once. A long loop would otherwise fill the executors' disks until a garbage collection.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # A query takes this setting when it is defined, so it is only on for that moment.
+    with temporary_settings(rows.sparkSession, RELEASE_SHUFFLES):
+        query = rows.selectExpr("*")
+    return query.checkpoint()
 
 
 def checkpoint_measured(rows: DataFrame, /, keep: str = "true", **aggregates: str) -> tuple[DataFrame, dict]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from affinity.functions.expressions import EPSILON, double, engagement_weight, named, rating_weight
 from affinity.operators.degrees import ID_KEYS, both_ends
-from affinity.operators.skew import lookup
+from affinity.operators.skew import lookup, sorted_lists
 
 WEIGHT_SUM_TOLERANCE = 1e-6
 
@@ -114,8 +114,8 @@ def adjacency_lists(ratings: DataFrame, offset: int) -> DataFrame:
     This is an export format in which a hub is one long row. No operator here reads it; see
     :func:`adjacency_pages` for rows of bounded size.
     """
-    lists = named(neighbors="sort_array(collect_list(dst))", degree="count(*)")
-    return two_way_edges(ratings, offset, "1D").groupBy("src").agg(*lists)
+    lists = sorted_lists(two_way_edges(ratings, offset, "1D"), "src", "dst", "neighbors")
+    return lists.selectExpr("*", "bigint(size(neighbors)) AS degree")
 
 
 def step_probabilities(ratings: DataFrame, offset: int, weight: str = engagement_weight()) -> DataFrame:
@@ -123,9 +123,13 @@ def step_probabilities(ratings: DataFrame, offset: int, weight: str = engagement
     return normalize(two_way_edges(ratings, offset, weight), slack=EPSILON)
 
 
-def weighted_adjacency_lists(edges: DataFrame) -> DataFrame:
-    """Every vertex's `neighbors` as sorted (dst, weight) entries, one row per vertex however long."""
-    return edges.groupBy("src").agg(*named(neighbors="sort_array(collect_list(struct(dst, weight)))"))
+def weighted_adjacency_lists(ratings: DataFrame, offset: int, weight: str = engagement_weight()) -> DataFrame:
+    """Every vertex's :func:`step_probabilities` as one list of `neighbors`, ascending by dst and weight."""
+    lists = sorted_lists(two_way_edges(ratings, offset, weight), "src", "struct(dst, weight)", "edges")
+    totals = lists.selectExpr("*", f"aggregate(edges, 0D, (sum, e) -> sum + e.weight) + {double(EPSILON)} AS total")
+    # zip_with evaluates the total once per list; inside a lambda it would be evaluated per entry.
+    shares = "zip_with(edges, array_repeat(total, size(edges)), (e, t) -> struct(e.dst AS dst, e.weight / t AS weight))"
+    return totals.selectExpr("src", f"{shares} AS neighbors")
 
 
 def adjacency_pages(edges: DataFrame, page_size: int = 1_000) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from affinity.functions.expressions import named
 from affinity.operators.degrees import ID_KEYS, pair_counts
-from affinity.operators.ranking import LIST_LENGTH
+from affinity.operators.ranking import ITEMS_IN_ORDER, LIST_LENGTH
+from affinity.operators.skew import sorted_lists
 from affinity.sources.tables import small_table
 
 # What recall and average precision are relative to: a user's held-out rows, or their distinct items.
@@ -20,8 +21,7 @@ TruthSize = Literal["truth_rows", "truth_items"]
 
 def ground_truth(holdout: DataFrame) -> DataFrame:
     """Each user's held-out items, ascending, with and without repeats; one row however long."""
-    lists = holdout.groupBy("user_id").agg(*named(actual_items="sort_array(collect_list(item_id))"))
-    return lists.selectExpr(
+    return sorted_lists(holdout, "user_id", "item_id", "actual_items").selectExpr(
         "*", "array_distinct(actual_items) AS distinct_items", "bigint(size(actual_items)) AS truth_rows"
     )
 
@@ -34,7 +34,7 @@ def judge_lists(lists: DataFrame, holdout: DataFrame, by: Sequence[str] = ()) ->
     truth = pair_counts(holdout)
     sizes = truth.groupBy("user_id").agg(*named(truth_rows="sum(rows)", truth_items="count(*)"))
     outcome = named(
-        pred_items="sort_array(collect_list(struct(rank_pos, item_id))).item_id",
+        pred_items=ITEMS_IN_ORDER,
         hit_positions="sort_array(collect_list(IF(rows > 0, rank_pos, NULL)))",
     )
     marked = lists.select(*by, *ID_KEYS, "rank_pos").join(truth, list(ID_KEYS), "left")

@@ -13,6 +13,9 @@ LIST_LENGTH = 5
 POOL_SIZE = 5_000
 SCORE_WEIGHT = 0.7
 
+# Aggregates the rows of one list into an array, best first.
+ITEMS_IN_ORDER = "sort_array(collect_list(struct(rank_pos, item_id))).item_id"
+
 
 def best_first(score: str, tie_break: str) -> list[Column | str]:
     """Order by the SQL expression `score`, highest first and nulls last, then by the smaller id."""

@@ -73,12 +73,12 @@ def related_items(ratings: DataFrame, k: int = LIST_LENGTH, rounds: int = ROUNDS
 
 
 def estimate_top_items(
-    ratings: DataFrame, users: DataFrame, k: int = 10, rounds: int = 10, keep: int = KEEP
+    ratings: DataFrame, users: DataFrame, k: int = 10, rounds: int = 10, keep: int = 40
 ) -> DataFrame:
     """Each user's `k` best items, rated or not, by unpruned PageRank, with scores estimated from below.
 
     Scores flow backwards here, from all items. A vertex's row is then its own view of the items,
-    and pruning drops only the items that matter least to that vertex. Going forwards, a popular
+    and pruning it to `keep` drops those that matter least to it. Going forwards, a popular
     item can retain only a few of the users who reach it.
     """
     offset = item_offset(ratings)

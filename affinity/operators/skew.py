@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from affinity.functions.expressions import named
+from affinity.lineage import checkpoint_counted
+
 # A table may be broadcast once it has been counted and holds at most this many values (about 100 MB).
 BROADCAST_VALUES = 12_500_000
-# The most rows that one task unfolds from a single row.
-REPEAT_CHUNK = 100_000
+# The most rows that one task unfolds from a single row, or sorts into a single list.
+CHUNK = 100_000
 
 Order = Sequence[Column | str]
 
@@ -57,7 +60,7 @@ def top_overall(rows: DataFrame, order: Order, k: int) -> DataFrame:
     return rows.orderBy(*order).limit(k).withColumn("rank_pos", position)
 
 
-def repeat_rows(rows: DataFrame, times: str, number: str, chunk: int = REPEAT_CHUNK) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str, number: str, chunk: int = CHUNK) -> DataFrame:
     """Repeat each row `times` times, numbering the repeats from 0 in the column `number`.
 
     A row that is repeated more than `chunk` times is unfolded by many tasks.
@@ -71,3 +74,22 @@ def repeat_rows(rows: DataFrame, times: str, number: str, chunk: int = REPEAT_CH
     )
     numbers = f"explode(sequence(_first, least(_first + {chunk}, _times) - 1)) AS {number}"
     return few.unionByName(many).selectExpr("*", numbers).drop("_times", "_first")
+
+
+def sorted_lists(rows: DataFrame, key: str, value: str, name: str, chunk: int = CHUNK) -> DataFrame:
+    """One row per `key` with the ascending list `name` of the SQL expression `value`, for exports.
+
+    A key with more than `chunk` rows is sorted in ranges by many tasks. Only its finished, packed
+    pieces meet, in the one row that was asked for.
+    """
+    values = rows.selectExpr(key, f"{value} AS _value")
+    gather = named(**{name: "sort_array(collect_list(_value))"})
+    hot, hot_count = checkpoint_counted(rows.groupBy(key).count().where(f"count > {chunk}").select(key))
+    if not hot_count:
+        return values.groupBy(key).agg(*gather)
+
+    ranged = lookup(values, hot, key, "left_semi").repartitionByRange(key, "_value")
+    pieces = ranged.withColumn("_part", F.spark_partition_id()).groupBy(key, "_part").agg(*gather)
+    in_order = f"flatten(sort_array(collect_list(struct(_part, {name}))).{name})"
+    long_lists = pieces.groupBy(key).agg(*named(**{name: in_order}))
+    return lookup(values, hot, key, "left_anti").groupBy(key).agg(*gather).union(long_lists)

@@ -17,9 +17,10 @@ from affinity.operators.graph import Graph, item_offset, ranking_graph
 from affinity.operators.metrics import hit_user_metrics, overlap_check
 from affinity.operators.pagerank import DEFAULT_SOURCE, RESTART, personalized_pagerank, top_items
 from affinity.operators.profiling import column_summary, dataset_counts
-from affinity.operators.ranking import LIST_LENGTH, POOL_SIZE
+from affinity.operators.ranking import ITEMS_IN_ORDER, LIST_LENGTH, POOL_SIZE
 from affinity.operators.recommenders import embedding_lists, pagerank_lists, user_pagerank, walk_embeddings
 from affinity.operators.sampling import SEED, fold_rows, split_by_chance
+from affinity.operators.skew import sorted_lists
 from affinity.plans.graphs import checked_source, report_weight_sums, reported_scores, symmetric_scores
 from affinity.plans.preparation import FOLDS, active_reviews, raw_ratings, reported_core
 from affinity.plans.recommending import LIST_ORDER, hybrid_lists, report_metrics
@@ -212,10 +213,8 @@ def _pagerank_stage(
 def _user_outcomes(encoded: DataFrame, test: DataFrame, **lists: DataFrame) -> DataFrame:
     """One row per user with their test items, each of the named lists, and the last list's `hits`."""
     users = encoded.groupBy("user_id", "reviewer_id").agg(*named(row_count="count(*)"))
-    gathered = {"test_items": (test, "sort_array(collect_list(item_id))")}
-    for name, rows in lists.items():
-        gathered[name] = rows, "sort_array(collect_list(struct(rank_pos, item_id))).item_id"
-    for name, (rows, items) in gathered.items():
-        joined = users.join(rows.groupBy("user_id").agg(*named(items=items)), "user_id", "left")
-        users = joined.selectExpr(*users.columns, f"coalesce(items, array()) AS {name}")
+    columns = {"test_items": sorted_lists(test, "user_id", "item_id", "items")}
+    columns |= {name: rows.groupBy("user_id").agg(*named(items=ITEMS_IN_ORDER)) for name, rows in lists.items()}
+    for name, items in columns.items():
+        users = users.join(items, "user_id", "left").selectExpr(*users.columns, f"coalesce(items, array()) AS {name}")
     return users.selectExpr("*", f"size(array_intersect({users.columns[-1]}, test_items)) AS hits")

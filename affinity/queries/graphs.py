@@ -54,14 +54,11 @@ def adjacency_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def weighted_adjacency_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The neighbors of every vertex, with step probabilities from rating, votes and verified purchase."""
-    return graph.weighted_adjacency_lists(_steps(spark, sf_dir))
+    ratings = load_table(spark, sf_dir, "interactions")
+    return graph.weighted_adjacency_lists(ratings, graph.item_offset(ratings))
 
 
 def adjacency_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The same step probabilities in pages of bounded size, for consumers that can't hold a hub's list."""
-    return graph.adjacency_pages(_steps(spark, sf_dir))
-
-
-def _steps(spark: SparkSession, sf_dir: str) -> DataFrame:
     ratings = load_table(spark, sf_dir, "interactions")
-    return graph.step_probabilities(ratings, graph.item_offset(ratings))
+    return graph.adjacency_pages(graph.step_probabilities(ratings, graph.item_offset(ratings)))

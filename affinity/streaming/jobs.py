@@ -30,6 +30,8 @@ SECONDS_PER_DAY = 86_400
 # A backlog is worked off in batches of this size, so that a failure costs one batch at most.
 BYTES_PER_BATCH = 256 * 2**30
 
+HIT_COLUMNS = "user_id bigint, item_id bigint, rank_pos int, row_count bigint, first_time bigint, last_batch bigint"
+
 
 def stream_reviews(spark: SparkSession, landing: str, output: str, interval: str | None = None) -> DataFrame:
     """Clean JSON-lines files as they arrive and append the reviews to ``rows`` exactly once."""
@@ -71,13 +73,13 @@ def stream_charts(
     def leaders(rows: DataFrame) -> DataFrame:
         return top_per_group(rows, ["window_start"], best_first("row_count", "item_id"), size)
 
-    def refresh(changed: DataFrame) -> int:
+    def refresh(changed: DataFrame, batch_id: int) -> int:
         # Counts only grow, so the new chart is made of the old one and the best of the changed items.
         climbers = checkpoint(leaders(changed))
         contenders = charts.read_near(climbers).unionByName(climbers).groupBy("window_start", "item_id")
         return charts.upsert(leaders(contenders.agg(*named(row_count="max(row_count)"))))
 
-    _run_updates(counts, refresh, output, interval)
+    _run_batches(counts, refresh, output, interval)
     return charts.read()
 
 
@@ -86,13 +88,25 @@ def stream_hits(
 ) -> DataFrame:
     """Keep track of the served recommendations that arriving ratings confirm.
 
-    The lists are cut from `scores` on the first run and stay as they were served.
+    The lists are cut from `scores` on the first run and stay as they were served. The table is the
+    only state: each row notes the last batch counted in it, so a repeated batch adds nothing.
     """
     require_apart(spark, output, landing, scores)
     served = Stages(spark, output).run("served", lambda: top_lists(spark.read.parquet(scores), k).drop("score"), k=k)
-    confirming = _arrivals(spark, landing, "parquet", RATING_COLUMNS).join(served, list(ID_KEYS))
-    hits = confirming.groupBy(*ID_KEYS, "rank_pos").agg(*named(row_count="count(*)", first_time="min(unix_time)"))
-    return _maintain(hits, list(ID_KEYS), output, interval)
+    pair = list(ID_KEYS)
+    hits = KeyedTable(spark, output, HIT_COLUMNS, pair)
+
+    def confirm(ratings: DataFrame, batch_id: int) -> int:
+        # Counting before the join keeps a flood of copies from reaching one task.
+        arrived = ratings.groupBy(*pair).agg(*named(row_count="count(*)", first_time="min(unix_time)"))
+        fresh = checkpoint(arrived.join(served, pair).selectExpr("*", f"{batch_id}L AS last_batch"))
+        earlier = hits.read_near(fresh).join(fresh, pair, "left_semi")
+        uncounted = fresh.join(earlier.where(f"last_batch = {batch_id}"), pair, "left_anti")
+        totals = named(row_count="sum(row_count)", first_time="min(first_time)", last_batch="max(last_batch)")
+        return hits.upsert(earlier.unionByName(uncounted).groupBy(*pair, "rank_pos").agg(*totals))
+
+    _run_batches(_arrivals(spark, landing, "parquet", RATING_COLUMNS), confirm, output, interval)
+    return hits.read().drop("last_batch")
 
 
 def _arrivals(spark: SparkSession, landing: str, file_format: str, schema: str) -> DataFrame:
@@ -103,15 +117,15 @@ def _arrivals(spark: SparkSession, landing: str, file_format: str, schema: str)
 def _maintain(totals: DataFrame, keys: list[str], output: str, interval: str | None) -> DataFrame:
     """Mirror a streaming aggregate in a table with one row per key."""
     table = KeyedTable(totals.sparkSession, output, totals.schema.toNullable().toDDL(), keys)
-    _run_updates(totals, table.upsert, output, interval)
+    _run_batches(totals, lambda changed, batch_id: table.upsert(changed), output, interval)
     return table.read()
 
 
-def _run_updates(totals: DataFrame, write: Callable[[DataFrame], int], output: str, interval: str | None) -> None:
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        report("batch", folder=output, batch_id=batch_id, rows_written=write(changed))
+def _run_batches(stream: DataFrame, write: Callable[[DataFrame, int], int], output: str, interval: str | None) -> None:
+    def write_batch(rows: DataFrame, batch_id: int) -> None:
+        report("batch", folder=output, batch_id=batch_id, rows_written=write(rows, batch_id))
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(write_batch), output, interval)
+    _run(stream.writeStream.outputMode("update").foreachBatch(write_batch), output, interval)
 
 
 def _run(writer: DataStreamWriter, output: str, interval: str | None) -> None:

@@ -5,9 +5,9 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from affinity.session import build_session
+from affinity.session import build_session, temporary_settings
 from tests.awkward import AWKWARD_TABLES
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -63,5 +63,5 @@ def large_plans(spark: SparkSession) -> Iterator[None]:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with session_settings(spark, settings):
+    with temporary_settings(spark, settings):
         yield

@@ -8,8 +8,9 @@ from affinity.operators.recommenders import Walks
 from affinity.operators.skipgram import SkipGram, train_vectors
 from affinity.plans.recommending import recommend_by_embeddings
 from affinity.queries import embeddings
+from affinity.session import temporary_settings
 from affinity.sources.tables import fold_paths, load_table
-from tests.support import session_settings, table_rows
+from tests.support import table_rows
 
 
 @pytest.mark.parametrize("data", ["medium", "awkward"])
@@ -38,7 +39,7 @@ def test_a_joined_model_learns_the_same_as_a_broadcast_one(spark, folders):
         return np.array([row.embedding for row in sorted(vectors.collect())])
 
     broadcast = learn()
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         np.testing.assert_allclose(learn(), broadcast, atol=1e-4)
 
 

@@ -1,6 +1,6 @@
 """The building blocks give exact results and spread a key that has a third of the rows."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import pytest
@@ -10,9 +10,10 @@ from affinity.lineage import checkpoint_counted
 from affinity.operators.edge_index import EdgeIndex
 from affinity.operators.graph import normalize
 from affinity.operators.numbering import number_rows, running_total
-from affinity.operators.skew import BROADCAST_VALUES, lookup, repeat_rows, sized, top_per_group
+from affinity.operators.skew import BROADCAST_VALUES, lookup, repeat_rows, sized, sorted_lists, top_per_group
+from affinity.session import temporary_settings
 from affinity.sources.tables import small_table
-from tests.support import bag, executed_plan, largest_partition_share, session_settings
+from tests.support import bag, executed_plan, largest_partition_share
 
 # Adaptive execution's thresholds, scaled down with the data.
 SMALL_THRESHOLDS = {
@@ -31,12 +32,12 @@ def hub_edges(spark, count=30_000):
 def test_lookup_splits_a_hot_key_between_two_aggregates(spark, large_plans, how):
     edges = hub_edges(spark)
     joined = lookup(edges, edges.where("src != 5").groupBy("src").count(), "src", how)
-    with session_settings(spark, SMALL_THRESHOLDS):
+    with temporary_settings(spark, SMALL_THRESHOLDS):
         assert "skew=true" in executed_plan(joined.groupBy("src").agg(F.sum("dst")))
 
 
 def test_normalizing_splits_a_hub(spark, large_plans):
-    with session_settings(spark, SMALL_THRESHOLDS):
+    with temporary_settings(spark, SMALL_THRESHOLDS):
         assert "skew=true" in executed_plan(normalize(hub_edges(spark)))
 
 
@@ -59,6 +60,16 @@ def test_repeat_rows_numbers_every_repeat(spark):
     assert largest_partition_share(repeated) < 0.6
 
 
+def test_a_hot_list_is_sorted_in_pieces_and_stays_whole(spark, large_plans):
+    edges = hub_edges(spark, 3_000).selectExpr("src", "pmod(hash(dst), 400) AS dst")
+    expected = defaultdict(list)
+    for src, dst in sorted(edges.collect()):
+        expected[src].append(dst)
+    lists = sorted_lists(edges, "src", "dst", "neighbors", chunk=100)
+    assert dict(lists.collect()) == expected
+    assert "rangepartitioning" in executed_plan(lists)
+
+
 def test_number_rows_counts_across_partitions(spark, large_plans):
     numbered = number_rows(hub_edges(spark, 3_000), ["src", F.desc("dst")], "position")
     rows = sorted(numbered.collect(), key=lambda row: (row.src, -row.dst))
