@@ -1,5 +1,7 @@
 """Reliable checkpoints, which keep iterative plans short and survive the loss of executors."""
 
+import threading
+
 from pyspark.sql import DataFrame, Observation
 
 from affinity.functions.expressions import named
@@ -7,6 +9,8 @@ from affinity.session import shared_folder, temporary_settings
 
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_DEFINING = threading.Lock()
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and save them in the shared folder.
@@ -16,7 +20,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """
     shared_folder(rows.sparkSession)
     # A query takes this setting when it is defined, so it is only on for that moment.
-    with temporary_settings(rows.sparkSession, RELEASE_SHUFFLES):
+    with _DEFINING, temporary_settings(rows.sparkSession, RELEASE_SHUFFLES):
         query = rows.selectExpr("*")
     return query.checkpoint()
 
