@@ -25,12 +25,14 @@ class Location:
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
     def footprint(self) -> list[int] | None:
-        """The number of files and bytes below the path and when it changed, if it exists."""
+        """The number of files and bytes below the path, if it exists.
+
+        Times are left out because object stores keep none for folders.
+        """
         if not self.exists():
             return None
         content = self._system.getContentSummary(self._path)
-        changed = self._system.getFileStatus(self._path).getModificationTime()
-        return [content.getFileCount(), content.getLength(), changed]
+        return [content.getFileCount(), content.getLength()]
 
     def read_text(self) -> str | None:
         """The content of a small file, if it exists."""
