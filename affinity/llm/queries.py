@@ -7,10 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.llm.decontamination import find_contamination
+from affinity.llm.html_extraction import extract_main_text
+from affinity.llm.identifiers import KINDS
+from affinity.llm.licenses import scan_licenses
+from affinity.llm.minhash import MinHash
+from affinity.llm.near_dedup import near_duplicate_groups
 from affinity.llm.packing import pack_pieces
+from affinity.llm.quality import judge_quality
+from affinity.llm.sanitisation import find_personal_data
 from affinity.llm.substring_dedup import remove_repeated_passages
 from affinity.llm.suffix_dedup import remove_repeated_bytes
 from affinity.llm.tokenizing import token_pieces
+from affinity.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from affinity.sources.tables import table_path
 
 
@@ -55,6 +63,12 @@ def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its group of near duplicates at 85% of 3-word shingles, and whether it is the group's first."""
+    groups = near_duplicate_groups(read_table(spark, sf_dir, "documents"), MinHash(shingle=3, threshold=0.85))
+    return groups.withColumn("kept", F.expr("doc_id <=> component_id"))
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Where each piece of `docs` goes in sequences of 1024 tokens, with a checksum in place of its ids."""
     pieces = token_pieces(docs, capacity=1024, end_id=2)
@@ -64,3 +78,71 @@ def packing_plan(docs: DataFrame) -> DataFrame:
 def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The :func:`packing_plan` of all documents."""
     return packing_plan(read_table(spark, sf_dir, "documents"))
+
+
+def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its quality measures and the verdict of cutoffs certified per language."""
+    judged = judge_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"), stratum="lang")
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rule", "severity", "cutoff", "risk_bound")
+
+
+def html_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per page, its main text."""
+    extracted = extract_main_text(read_table(spark, sf_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "path", "by_consensus")
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, where licence phrases stand, all licences recognised, and the score of the best template."""
+
+    def labels(findings: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(findings.getField("label"))), ",")
+
+    base = F.filter("findings", lambda finding: finding.base)
+    matched = F.filter("findings", lambda finding: ~finding.base)
+    return scan_licenses(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base.getField("start")).alias("first_word"),
+        F.array_max(base.getField("start")).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("findings")).alias("labels"),
+        F.coalesce(F.array_max(matched.getField("score")), F.lit(0.0)).alias("score"),
+    )
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its identifiers by kind, and the spans of these and of the terms that reveal them."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return find_personal_data(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> ToxicityModel:
+    """A model trained on the folder's labels for `docs`, but for the fifth that is held out for evaluation."""
+    return train_toxicity(docs, read_table(spark, sf_dir, "labels").where(~_held_out()))
+
+
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its toxicity score and verdict, and whether its label was held out of training."""
+    docs = read_table(spark, sf_dir, "documents")
+    return score_toxicity(docs, toxicity_model(spark, docs, sf_dir)).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

@@ -62,11 +62,14 @@ class Words:
         """Each word's place in another vocabulary, -1 if it has none."""
         return places_in(self.vocabulary, vocabulary)[self.ids]
 
-    def hashes(self, seed: int = 0) -> np.ndarray:
-        """A 64-bit hash of each word, the same in every block."""
+    def vocabulary_hashes(self, seed: int = 0) -> np.ndarray:
+        """A 64-bit hash of each distinct word, the same in every block."""
         digest = xxhash.xxh3_64_intdigest
-        distinct = self.vocabulary.to_numpy(zero_copy_only=False)
-        return np.array([digest(word, seed) for word in distinct], np.uint64)[self.ids]
+        return np.array([digest(word, seed) for word in self.vocabulary.to_numpy(zero_copy_only=False)], np.uint64)
+
+    def hashes(self, seed: int = 0) -> np.ndarray:
+        """That hash for each word."""
+        return self.vocabulary_hashes(seed)[self.ids]
 
     def windows(self, width: int, keep_short: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, first word and size of every run of `width` words.
