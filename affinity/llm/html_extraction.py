@@ -35,7 +35,7 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.1) -> DataFrame:
 
 
 def winning_paths(pages: DataFrame, min_share: float = 0.1) -> DataFrame:
-    """Per `host`, each `path` (with `path_id` and `votes`) that is the best of at least `min_share` of its voting pages."""
+    """Per `host`, each `path` (with its `path_id`) that got at least two `votes` and `min_share` of all."""
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be above 0 and at most 1")
     vote = per_text(_vote, "path_id bigint, path string")(F.col("html"))
@@ -43,7 +43,8 @@ def winning_paths(pages: DataFrame, min_share: float = 0.1) -> DataFrame:
     tally = ballots.where("path IS NOT NULL").groupBy("host", "path_id", "path").agg(F.count("*").alias("votes"))
     tally = checkpoint(tally)
     turnout = tally.groupBy("host").agg(F.sum("votes").alias("turnout"))
-    return lookup(tally, turnout, "host").where(F.col("votes") >= min_share * F.col("turnout")).drop("turnout")
+    shares = lookup(tally.where("votes > 1"), turnout, "host")
+    return shares.where(F.col("votes") >= min_share * F.col("turnout")).drop("turnout")
 
 
 def _hosted(pages: DataFrame) -> DataFrame:

@@ -159,3 +159,7 @@ def identifier_counts(docs: list[tuple]) -> list[tuple]:
         digest = sha256(",".join(f"{kind}:{start}:{end}" for kind, start, end in spans))
         results.append((doc_id, *(counts[kind] for kind in ("email", "ip", "card", "phone")), digest))
     return results
+
+
+def held_out(doc_id: int | None) -> bool:
+    return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 5 == 0
