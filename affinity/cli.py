@@ -17,6 +17,7 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     preparation.audit_raw_files,
     preparation.load_ratings,
     preparation.load_reviews,
+    preparation.load_all_fields,
     preparation.filter_core,
     preparation.filter_tuned_core,
     preparation.encode_ratings,

@@ -8,18 +8,26 @@ from pyspark.sql.types import StructType
 
 STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+NUMBER_LITERAL = r"-?[0-9][0-9.eE+-]*+"
+# What the parser makes of a number that it doesn't copy digit for digit.
+REWRITTEN_NUMBER = r'^(0|-?[0-9]+\.[0-9E-]+|"?-?Infinity"?)$'
 
 
 def envelope(line: str, schema: StructType) -> str:
-    """Parse a line to ``struct<record, closed>``.
+    """Parse a line to ``struct<record, closed>``, by reading it as a field of a larger object.
 
-    The line is read as a field of a larger object, so `closed` is only reached if the line
-    is exactly one value, and `record` is only set if that value is an object.
+    `record` is only set if the line starts with an object. The line is nothing more than that if
+    `closed` is reached and it also passes :func:`is_one_element`.
     """
     wrapped = f"""concat('{{"record":', {line}, ',"closed":true}}')"""
     return f"from_json({wrapped}, 'record {schema.simpleString()}, closed boolean', {STRICT})"
 
 
+def is_one_element(line: str) -> str:
+    """Whether a line makes a list of one. No text after a value can continue both a list and an object."""
+    return f"json_array_length(concat('[', {line}, ']')) = 1"
+
+
 def tagged_fields(line: str) -> str:
     """The top-level fields of an object as a map of texts, with ``s`` before every string.
 
@@ -41,11 +49,20 @@ def value_kind(tagged: str) -> str:
         ELSE 'float' END"""
 
 
+def source_text(line: str, name: str) -> str:
+    """A field that holds a string or a number; the number exactly as it is written."""
+    next_number = rf'\G((?:{STRING_LITERAL}|[^"0-9-]++)*+)({NUMBER_LITERAL})'
+    quoted = f"""regexp_replace({line}, r'{next_number}', '$1"$3"')"""
+    return f"from_json({quoted}, '`{name}` string').`{name}`"
+
+
 def text_field(line: str, name: str, parsed: str) -> str:
-    """The `parsed` value of a text field, or null if the line has a boolean, object or list there.
+    """The `parsed` value of a text field: a number as written, and null for a boolean, object or list.
 
     The line is only read again for the rare values that look like one of those.
     """
-    suspect = f"{parsed} IN ('true', 'false') OR left({parsed}, 1) IN ('{{', '[')"
     is_string = f"startswith({tagged_fields(line)}['s{name}'], 's')"
-    return f"IF({suspect}, IF({is_string}, {parsed}, NULL), {parsed})"
+    return f"""CASE
+        WHEN {parsed} IN ('true', 'false') OR left({parsed}, 1) IN ('{{', '[') THEN IF({is_string}, {parsed}, NULL)
+        WHEN octet_length({parsed}) < 32 AND {parsed} RLIKE r'{REWRITTEN_NUMBER}' THEN {source_text(line, name)}
+        ELSE {parsed} END"""

@@ -13,7 +13,7 @@ from affinity.operators.profiling import classify_lines, count_line_classes
 from affinity.operators.sampling import SEED, fold_rows, sample_rows, split_by_chance, split_by_fraction
 from affinity.reporting import report, report_rows
 from affinity.sources.files import require_apart
-from affinity.sources.raw import RATING_FIELDS, REVIEW_FIELDS, read_lines, read_reviews
+from affinity.sources.raw import RATING_FIELDS, REVIEW_FIELDS, read_all_fields, read_lines, read_reviews
 from affinity.sources.tables import store_and_report
 
 FOLDS = ("train", "test")
@@ -25,10 +25,28 @@ def load_ratings(spark: SparkSession, raw: str, output: str, sample: float = 1.0
     return store_and_report(raw_ratings(spark, raw, sample), output, "cleaned")
 
 
-def load_reviews(spark: SparkSession, raw: str, output: str, min_rows: int = 5, sample: float = 1.0) -> DataFrame:
-    """Store the complete, not unverified reviews of active users and items, with votes and texts."""
+def load_reviews(
+    spark: SparkSession,
+    raw: str,
+    output: str,
+    min_rows: int = 5,
+    sample: float = 1.0,
+    min_item_rows: int | None = None,
+) -> DataFrame:
+    """Store the complete, not unverified reviews of active users and items, with votes and texts.
+
+    Users need `min_rows` reviews, and items as many unless `min_item_rows` is given.
+    """
     require_apart(spark, output, raw)
-    return store_and_report(active_reviews(spark, raw, min_rows, sample), output, "cleaned")
+    return store_and_report(active_reviews(spark, raw, min_rows, sample, min_item_rows), output, "cleaned")
+
+
+def load_all_fields(spark: SparkSession, raw: str, output: str) -> DataFrame:
+    """Store every field of raw files under an inferred schema, uncleaned, to explore an unknown delivery."""
+    require_apart(spark, output, raw)
+    rows = read_all_fields(spark, raw)
+    report("reading", folder=raw, schema=rows.schema.simpleString())
+    return store_and_report(rows, output, "all fields")
 
 
 def audit_raw_files(spark: SparkSession, raw: str, quarantine: str) -> DataFrame:
@@ -102,12 +120,14 @@ def raw_ratings(spark: SparkSession, raw: str, sample: float = 1.0) -> DataFrame
     return complete_reviews(sample_rows(read_reviews(spark, raw, RATING_FIELDS), sample))
 
 
-def active_reviews(spark: SparkSession, raw: str, min_rows: int = 5, sample: float = 1.0) -> DataFrame:
+def active_reviews(
+    spark: SparkSession, raw: str, min_rows: int = 5, sample: float = 1.0, min_item_rows: int | None = None
+) -> DataFrame:
     """The rows that :func:`load_reviews` stores."""
     report("reading", folder=raw, schema=REVIEW_FIELDS.simpleString())
     cleaned = clean_reviews(sample_rows(read_reviews(spark, raw, REVIEW_FIELDS), sample))
     # The filter reads its input twice, and parsing is the expensive part.
-    return active_only(checkpoint(cleaned), min_rows, min_rows)
+    return active_only(checkpoint(cleaned), min_rows, min_rows if min_item_rows is None else min_item_rows)
 
 
 def audit_lines(lines: DataFrame, quarantine: str) -> DataFrame:

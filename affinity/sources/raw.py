@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from affinity.functions.json_text import envelope, text_field
+from affinity.functions.json_text import envelope, is_one_element, text_field
 
 # The fields of a raw review, and the columns that those with another name become.
 RATING_FIELDS = StructType(
@@ -51,7 +51,7 @@ def with_record(lines: DataFrame, fields: StructType) -> DataFrame:
     """Add `record`, a struct of `fields` that is null unless the line is one JSON object."""
     # Behind a generator the line is parsed once; a plain column would be parsed again by each filter.
     parsed = lines.selectExpr("*", f"inline(array({envelope('json_text', fields)}))")
-    return parsed.selectExpr(*lines.columns, "IF(closed, record, NULL) AS record")
+    return parsed.selectExpr(*lines.columns, f"IF(closed AND {is_one_element('json_text')}, record, NULL) AS record")
 
 
 def parse_reviews(lines: DataFrame, fields: StructType = REVIEW_FIELDS) -> DataFrame:
