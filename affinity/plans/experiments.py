@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from affinity.functions.expressions import named
 from affinity.operators.cleaning import VALUE_NAMES
+from affinity.operators.degrees import ID_KEYS
 from affinity.operators.encoding import encode_ids
 from affinity.operators.graph import Graph, item_offset, ranking_graph
 from affinity.operators.metrics import hit_user_metrics, overlap_check
@@ -25,7 +26,7 @@ from affinity.plans.graphs import checked_source, report_weight_sums, reported_s
 from affinity.plans.preparation import FOLDS, active_reviews, raw_ratings, reported_core
 from affinity.plans.recommending import LIST_ORDER, hybrid_lists, report_metrics
 from affinity.reporting import report_rows
-from affinity.sources.files import Location, require_apart
+from affinity.sources.files import input_version, require_apart
 from affinity.sources.stages import Stages
 from affinity.sources.tables import export_json
 
@@ -42,7 +43,7 @@ def prepare(
     """Clean full reviews, thin them to a core and number them, as ``cleaned``, ``core`` and ``encoded``."""
     require_apart(spark, base, raw)
     stages = Stages(spark, base)
-    files = Location(spark, raw).footprint()
+    files = input_version(spark, raw)
     cleaned = stages.run("cleaned", lambda: active_reviews(spark, raw, min_rows), raw=files, min_rows=min_rows)
     if stop_after == "cleaned":
         return cleaned
@@ -171,7 +172,7 @@ def split_first_experiment(
 
 def _ratings_stage(stages: Stages, raw: str) -> DataFrame:
     require_apart(stages.spark, stages.base, raw)
-    return stages.run("cleaned", lambda: raw_ratings(stages.spark, raw), raw=Location(stages.spark, raw).footprint())
+    return stages.run("cleaned", lambda: raw_ratings(stages.spark, raw), raw=input_version(stages.spark, raw))
 
 
 def _encode_alphabetically(ratings: DataFrame) -> DataFrame:
@@ -213,8 +214,11 @@ def _pagerank_stage(
 def _user_outcomes(encoded: DataFrame, test: DataFrame, **lists: DataFrame) -> DataFrame:
     """One row per user with their test items, each of the named lists, and the last list's `hits`."""
     users = encoded.groupBy("user_id", "reviewer_id").agg(*named(row_count="count(*)"))
-    columns = {"test_items": sorted_lists(test, "user_id", "item_id", "items")}
-    columns |= {name: rows.groupBy("user_id").agg(*named(items=ITEMS_IN_ORDER)) for name, rows in lists.items()}
-    for name, items in columns.items():
-        users = users.join(items, "user_id", "left").selectExpr(*users.columns, f"coalesce(items, array()) AS {name}")
-    return users.selectExpr("*", f"size(array_intersect({users.columns[-1]}, test_items)) AS hits")
+    listed = list(lists.values())[-1].join(test.select(*ID_KEYS).distinct(), list(ID_KEYS), "left_semi")
+    users = users.join(listed.groupBy("user_id").agg(*named(hits="count(*)")), "user_id", "left")
+    for name, rows in lists.items():
+        users = users.join(rows.groupBy("user_id").agg(*named(**{name: ITEMS_IN_ORDER})), "user_id", "left")
+    # The one list of unbounded length comes last, and nothing is computed from it.
+    users = users.join(sorted_lists(test, "user_id", "item_id", "test_items"), "user_id", "left")
+    filled = (f"coalesce({name}, array()) AS {name}" for name in ("test_items", *lists))
+    return users.selectExpr("user_id", "reviewer_id", "row_count", *filled, "int(coalesce(hits, 0)) AS hits")

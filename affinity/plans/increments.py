@@ -50,9 +50,9 @@ def merge_ratings(ratings: DataFrame, folder: str, delivery: str) -> DataFrame:
     the edges that leave a vertex with a new edge are computed again. Returns all edges, with a
     `status` of 'new', 'rescaled' or 'kept' for what the delivery of this name did to them.
     """
-    table = KeyedTable(ratings.sparkSession, folder, EDGE_COLUMNS, EDGE_KEYS, bucket_by=SOURCE_KEYS)
+    table = KeyedTable(ratings.sparkSession, folder, EDGE_COLUMNS, EDGE_KEYS)
     both_ways = "stack(2, 'user', user_id, item_id, 'item', item_id, user_id) AS (src_kind, src, dst)"
-    stored = table.read_near(ratings.selectExpr(both_ways)).select(*EDGE_KEYS, "added_by")
+    stored = table.read().select(*EDGE_KEYS, "added_by")
     known = stored.where("src_kind = 'user'").selectExpr("src AS user_id", "dst AS item_id", "rating")
     unknown = checkpoint(distinct_ratings(ratings).join(known, known.columns, "left_anti"))
 

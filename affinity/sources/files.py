@@ -1,7 +1,13 @@
 """Small file operations on any file system that the session can reach."""
 
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+from affinity.session import new_folder
+
 
 class Location:
     """A path or URI, resolved by the session's Hadoop configuration."""
@@ -44,6 +50,13 @@ class Location:
         finally:
             stream.close()
 
+    def read_json(self) -> dict:
+        """The object in a small file; empty if the file is missing or was cut off."""
+        try:
+            return json.loads(self.read_text() or "")
+        except json.JSONDecodeError:
+            return {}
+
     def write_text(self, text: str) -> None:
         stream = self._system.create(self._path, True)
         try:
@@ -52,6 +65,27 @@ class Location:
             stream.close()
 
 
+def input_version(spark: SparkSession, path: str) -> list:
+    """What tells one input from another: its URI and a digest of its files' names, sizes and modification times.
+
+    The files are listed by Spark and not opened.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    digest = "string(sum(cast(xxhash64(path, length, modificationTime) AS decimal(20, 0))))"
+    return [Location(spark, path).uri, *files.selectExpr("count(*)", digest).first()]
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder in the shared folder for the length of a block."""
+    folder = Location(spark, new_folder(spark, purpose))
+    folder.make_folder()
+    try:
+        yield folder.uri
+    finally:
+        folder._system.delete(folder._path, True)
+
+
 def require_apart(spark: SparkSession, output: str, *others: str) -> None:
     """Refuse an output folder whose replacement would destroy or pollute one of `others`."""
     target = Location(spark, output).uri.rstrip("/") + "/"

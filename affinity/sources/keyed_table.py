@@ -1,81 +1,71 @@
-"""Upserts into a plain Parquet folder."""
+"""Upserts into plain Parquet folders."""
 
+import json
 from collections.abc import Sequence
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from affinity.lineage import checkpoint_measured
+from affinity.lineage import checkpoint_counted
+from affinity.operators.skew import lookup
 from affinity.sources.files import Location
 
-SETTLED = "settled"
-
 
 class KeyedTable:
-    """A table with one row per key, at ``<folder>/rows``, for one writer at a time.
+    """A table with one row per key, for one writer at a time.
 
-    Rows are partitioned into hash buckets of `bucket_by` (the keys, by default), and an upsert
-    rewrites only the buckets it touches. Their new content is saved beside the table first, so a
-    stop in the middle of the swap is repaired when the table is next opened. The number of buckets
-    is fixed when the table is created, by default at the cluster's number of cores.
+    An upsert writes its changes as a new layer, and a key's newest row counts. It absorbs only those earlier
+    layers that are at most twice its size, so its cost follows the batch and the layers stay few. A small
+    manifest names the current layers. There are two, written in turn, so a stop leaves the last state readable.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        keys: Sequence[str],
-        bucket_by: Sequence[str] | None = None,
-        buckets: int | None = None,
-    ):
-        self._spark = spark
-        self._keys = list(keys)
-        self._schema = f"{schema}, bucket int"
-        self._rows = f"{folder}/rows"
-        self._pending = f"{folder}/pending"
-        self._state = Location(spark, f"{folder}/state")
-
-        layout = Location(spark, f"{folder}/buckets")
-        bucket_count = layout.read_text()
-        if not bucket_count:
-            bucket_count = str(buckets or spark.sparkContext.defaultParallelism)
-            Location(spark, self._rows).make_folder()
-            layout.write_text(bucket_count)
-        self._bucket = f"int(pmod(xxhash64({', '.join(bucket_by or keys)}), {int(bucket_count)}))"
-
-        if self._state.read_text() not in (None, SETTLED):
-            self._publish()
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
+        self._spark, self._folder, self._schema, self._keys = spark, folder, schema, list(keys)
+        manifests = [self._manifest_file(turn).read_json() or {"version": 0, "layers": []} for turn in (0, 1)]
+        self._manifest = max(manifests, key=lambda manifest: manifest["version"])
 
     def read(self) -> DataFrame:
-        return self._read(self._rows).drop("bucket")
+        layers = [self._read(layer) for layer in self._manifest["layers"]]
+        return self._newest(layers) if layers else self._spark.createDataFrame([], self._schema).limit(0)
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """Read only the buckets into which `rows` would fall."""
-        touched = rows.selectExpr(f"collect_set({self._bucket})").first()[0]
-        return self._read_buckets(touched).drop("bucket")
+    def read_matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The stored rows that agree with any of `rows` in `columns`."""
+        return lookup(self.read(), rows.select(*columns).distinct(), columns, "left_semi")
 
     def upsert(self, changes: DataFrame) -> int:
         """Insert or replace rows, given one per key, and return their number. Safe to repeat."""
-        changes, found = checkpoint_measured(
-            changes.selectExpr("*", f"{self._bucket} AS bucket"),
-            rows="count(*)",
-            buckets="collect_set(bucket)",
-        )
-        if found["rows"]:
-            unchanged = self._read_buckets(found["buckets"]).join(changes, self._keys, "left_anti")
-            merged = unchanged.unionByName(changes).hint("rebalance", "bucket")
-            merged.write.mode("overwrite").parquet(self._pending)
-            self._state.write_text("publishing")
-            self._publish()
-        return found["rows"]
-
-    def _publish(self) -> None:
-        writer = self._read(self._pending).write.mode("overwrite").partitionBy("bucket")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._rows)
-        self._state.write_text(SETTLED)
-
-    def _read(self, folder: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(folder)
-
-    def _read_buckets(self, buckets: Sequence[int]) -> DataFrame:
-        return self._read(self._rows).where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        changes, changed = checkpoint_counted(changes)
+        if changed:
+            layers, absorbed, size = list(self._manifest["layers"]), [changes], changed
+            free = next(number for number in count() if all(layer["number"] != number for layer in layers))
+            while layers and layers[-1]["rows"] <= 2 * size:
+                size += layers[-1]["rows"]
+                absorbed.insert(0, self._read(layers.pop()))
+            layer = {"number": free, "rows": size}
+            self._newest(absorbed).write.mode("overwrite").parquet(self._path(layer))
+            if len(absorbed) > 1:
+                layer["rows"] = self._read(layer).count()
+            self._publish({"version": self._manifest["version"] + 1, "layers": [*layers, layer]})
+        return changed
+
+    def _newest(self, layers: Sequence[DataFrame]) -> DataFrame:
+        """Each key's row from the last of the layers that has it."""
+
+        def underlay(newer: DataFrame, older: DataFrame) -> DataFrame:
+            return lookup(older, newer.select(*self._keys), self._keys, "left_anti").unionByName(newer)
+
+        return reduce(underlay, reversed(layers))
+
+    def _publish(self, manifest: dict) -> None:
+        self._manifest_file(manifest["version"] % 2).write_text(json.dumps(manifest))
+        self._manifest = manifest
+
+    def _manifest_file(self, turn: int) -> Location:
+        return Location(self._spark, f"{self._folder}/manifest-{turn}.json")
+
+    def _path(self, layer: dict) -> str:
+        return f"{self._folder}/layer-{layer['number']}"
+
+    def _read(self, layer: dict) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._path(layer))

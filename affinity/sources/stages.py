@@ -64,10 +64,7 @@ class Stages:
         return Location(self.spark, f"{self.base}/_receipts/{name}.json")
 
     def _receipt(self, name: str) -> dict:
-        try:
-            return json.loads(self._receipt_file(name).read_text() or "")
-        except json.JSONDecodeError:
-            return {}
+        return self._receipt_file(name).read_json()
 
     def _intact_receipt(self, name: str) -> dict:
         receipt = self._receipt(name)

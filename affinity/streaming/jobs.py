@@ -68,7 +68,7 @@ def stream_charts(
     periods = dated.selectExpr(f"unix_time - pmod(unix_time, {days * SECONDS_PER_DAY}) AS window_start", "item_id")
     counts = periods.groupBy("window_start", "item_id").agg(*named(row_count="count(*)"))
     columns = f"{counts.schema.toNullable().toDDL()}, rank_pos int"
-    charts = KeyedTable(spark, output, columns, ["window_start", "rank_pos"], bucket_by=["window_start"])
+    charts = KeyedTable(spark, output, columns, ["window_start", "rank_pos"])
 
     def leaders(rows: DataFrame) -> DataFrame:
         return top_per_group(rows, ["window_start"], best_first("row_count", "item_id"), size)
@@ -76,7 +76,8 @@ def stream_charts(
     def refresh(changed: DataFrame, batch_id: int) -> int:
         # Counts only grow, so the new chart is made of the old one and the best of the changed items.
         climbers = checkpoint(leaders(changed))
-        contenders = charts.read_near(climbers).unionByName(climbers).groupBy("window_start", "item_id")
+        charted = charts.read_matching(climbers, ["window_start"])
+        contenders = charted.unionByName(climbers).groupBy("window_start", "item_id")
         return charts.upsert(leaders(contenders.agg(*named(row_count="max(row_count)"))))
 
     _run_batches(counts, refresh, output, interval)
@@ -100,7 +101,7 @@ def stream_hits(
         # Counting before the join keeps a flood of copies from reaching one task.
         arrived = ratings.groupBy(*pair).agg(*named(row_count="count(*)", first_time="min(unix_time)"))
         fresh = checkpoint(arrived.join(served, pair).selectExpr("*", f"{batch_id}L AS last_batch"))
-        earlier = hits.read_near(fresh).join(fresh, pair, "left_semi")
+        earlier = hits.read_matching(fresh, pair)
         uncounted = fresh.join(earlier.where(f"last_batch = {batch_id}"), pair, "left_anti")
         totals = named(row_count="sum(row_count)", first_time="min(first_time)", last_batch="max(last_batch)")
         return hits.upsert(earlier.unionByName(uncounted).groupBy(*pair, "rank_pos").agg(*totals))

@@ -1,11 +1,13 @@
 """Whole chains: given the split that they stored, everything else follows."""
 
+import os
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
 from affinity.plans import experiments
+from affinity.plans.recommending import hybrid_lists
 from affinity.queries import experiments as queries
 from affinity.queries.experiments_sql import PREPARED_REVIEWS
 from affinity.queries.ingestion import unpack_raw_files
@@ -43,6 +45,24 @@ def test_preparation_carries_on_after_a_stop_and_starts_over_for_new_files(spark
     assert experiments.prepare(spark, raw, str(tmp_path)).count() == rows + 1
 
 
+def test_other_input_of_the_same_size_is_not_mistaken_for_the_old(spark, tmp_path, reports):
+    def deliver(folder, stars, time):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / "a.json").write_text(f'{{"reviewerID": "u", "asin": "p", "overall": {stars}}}')
+        os.utime(tmp_path / folder / "a.json", (time, time))
+
+    def prepared(folder):
+        base = str(tmp_path / "base")
+        return experiments.prepare(spark, str(tmp_path / folder), base, min_rows=1, stop_after="cleaned").first().rating
+
+    deliver("one", 1, 1_000)
+    deliver("other", 5, 1_000)
+    assert [prepared("one"), prepared("other"), prepared("other")] == [1, 5, 5]
+    assert written(reports) == ["cleaned"] * 2
+    deliver("other", 3, 2_000)
+    assert prepared("other") == 3
+
+
 @pytest.mark.parametrize("data", ["medium", "awkward"])
 def test_hybrid_experiment(spark, folders, tmp_path, reports, data):
     raw = unpack_raw_files(spark, folders[data])
@@ -52,7 +72,11 @@ def test_hybrid_experiment(spark, folders, tmp_path, reports, data):
     check_users(users, train, test, "hybrid_items")
     lists = brute_force.pagerank_lists(train, [row[0] for row in test], seen=train)
     assert {row.user_id: row.ppr_items for row in users if row.ppr_items} == lists != {}
+    stored = (spark.read.parquet(str(tmp_path / name)) for name in ("pagerank_lists", "train"))
+    blended = hybrid_lists(*stored).select("user_id", "rank_pos", "item_id").collect()
+    assert [(row.user_id, *entry) for row in users for entry in enumerate(row.hybrid_items, 1)] == sorted(blended)
     assert all(sorted(row.hybrid_items) == sorted(row.ppr_items) for row in users)
+    assert any(row.hybrid_items != row.ppr_items for row in users)
 
     first_run = written(reports)
     assert {"graph/train/edges", "graph/test/vertices"} < set(first_run)
@@ -65,13 +89,16 @@ def test_embedding_experiment(spark, folders, tmp_path, data):
     users = experiments.embedding_experiment(spark, unpack_raw_files(spark, folders[data]), str(tmp_path)).collect()
     train, test = stored_split(tmp_path)
     check_users(users, train, test, "recommended_items")
-    items, by_chance = {row[1] for row in train}, 0
+    counts, found, by_chance = Counter(row[1] for row in train), 0, 0
+    items, most_rated = set(counts), {item for item, _ in counts.most_common(20)}
     for row in users:
         unseen = items - {item for user, item, _ in train if user == row.user_id}
         assert len(row.recommended_items) == len(set(row.recommended_items) & unseen) == min(5, len(unseen))
-        by_chance += sum(min(1, 5 / len(unseen)) for _ in unseen & set(row.test_items))
+        findable = unseen & set(row.test_items) - most_rated
+        found += len(findable.intersection(row.recommended_items))
+        by_chance += sum(min(1, 5 / len(unseen)) for _ in findable)
     if len(items) >= 100:
-        assert sum(row.hits for row in users) > 5 * by_chance
+        assert found > 5 * by_chance
 
 
 @pytest.mark.parametrize("data", ["medium", "awkward"])
