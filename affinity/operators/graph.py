@@ -125,11 +125,7 @@ def step_probabilities(ratings: DataFrame, offset: int, weight: str = engagement
 
 def weighted_adjacency_lists(ratings: DataFrame, offset: int, weight: str = engagement_weight()) -> DataFrame:
     """Every vertex's :func:`step_probabilities` as one list of `neighbors`, ascending by dst and weight."""
-    lists = sorted_lists(two_way_edges(ratings, offset, weight), "src", "struct(dst, weight)", "edges")
-    totals = lists.selectExpr("*", f"aggregate(edges, 0D, (sum, e) -> sum + e.weight) + {double(EPSILON)} AS total")
-    # zip_with evaluates the total once per list; inside a lambda it would be evaluated per entry.
-    shares = "zip_with(edges, array_repeat(total, size(edges)), (e, t) -> struct(e.dst AS dst, e.weight / t AS weight))"
-    return totals.selectExpr("src", f"{shares} AS neighbors")
+    return sorted_lists(step_probabilities(ratings, offset, weight), "src", "struct(dst, weight)", "neighbors")
 
 
 def adjacency_pages(edges: DataFrame, page_size: int = 1_000) -> DataFrame:

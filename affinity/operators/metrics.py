@@ -21,9 +21,9 @@ TruthSize = Literal["truth_rows", "truth_items"]
 
 def ground_truth(holdout: DataFrame) -> DataFrame:
     """Each user's held-out items, ascending, with and without repeats; one row however long."""
-    return sorted_lists(holdout, "user_id", "item_id", "actual_items").selectExpr(
-        "*", "array_distinct(actual_items) AS distinct_items", "bigint(size(actual_items)) AS truth_rows"
-    )
+    actual = sorted_lists(holdout, "user_id", "item_id", "actual_items")
+    distinct = sorted_lists(holdout.select(*ID_KEYS).distinct(), "user_id", "item_id", "distinct_items")
+    return actual.join(distinct.hint("merge"), "user_id").selectExpr("*", "bigint(size(actual_items)) AS truth_rows")
 
 
 def judge_lists(lists: DataFrame, holdout: DataFrame, by: Sequence[str] = ()) -> DataFrame:
