@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Added to a divisor that may be zero, so that a constant signal scales to 0.
 EPSILON = 1e-9
 MAX_RATING = 5.0
+VOTE_BOOST = 0.3
+VERIFIED_BOOST = 0.2
 
 
 def named(**expressions: str) -> list[Column]:
@@ -53,7 +55,7 @@ def rating_weight(max_rating: float = MAX_RATING) -> str:
 
 
 def engagement_weight(
-    vote_boost: float = 0.3, verified_boost: float = 0.2, max_rating: float = MAX_RATING
+    vote_boost: float = VOTE_BOOST, verified_boost: float = VERIFIED_BOOST, max_rating: float = MAX_RATING
 ) -> str:
     """A rating's weight, raised by helpful votes and by a confirmed purchase."""
     votes = f"(1 + {double(vote_boost)} * log1p(vote))"

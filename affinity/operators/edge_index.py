@@ -20,17 +20,18 @@ class EdgeIndex:
 
     In a small graph the state is broadcast, and the edges lie by `dst`, so that summing what a
     vertex receives needs no shuffle. In a large one they lie by `src`. A hub's edges are salted
-    over several partitions there, and its state is copied to each of them.
+    over several partitions there, and its state is copied to each of them. State that is `wide`,
+    with lists in its rows, is never broadcast.
 
     The edges should come from a checkpoint, from which lost partitions are rebuilt, and have
     parallel edges merged. Use the index in a ``with`` block to release the cache.
     """
 
-    def __init__(self, edges: DataFrame, edge_count: int):
+    def __init__(self, edges: DataFrame, edge_count: int, wide: bool = False):
         spark = edges.sparkSession
         # Spark doesn't treat a single partition as a layout worth keeping.
         self.partitions = max(2, task_count(spark, edge_count, FEWEST_EDGES_PER_TASK, MOST_EDGES_PER_TASK))
-        if fits_broadcast(spark, edge_count * STATE_VALUES_PER_EDGE):
+        if not wide and fits_broadcast(spark, edge_count * STATE_VALUES_PER_EDGE):
             self._hubs = None
             self.edges = edges.repartition(self.partitions, "dst").persist()
             return

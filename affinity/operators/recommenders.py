@@ -4,12 +4,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from affinity.functions.expressions import bigint, engagement_weight
+from affinity.functions.expressions import VERIFIED_BOOST, VOTE_BOOST, bigint, engagement_weight
 from affinity.lineage import checkpoint
 from affinity.operators.content import content_scores
 from affinity.operators.graph import Graph, item_offset, own_ids, ranking_graph
 from affinity.operators.multi_pagerank import KEEP, ROUNDS, MultiPageRank, score_rows
-from affinity.operators.pagerank import DEFAULT_SOURCE, choose_source, personalized_pagerank
+from affinity.operators.pagerank import DEFAULT_SOURCE, RESTART, choose_source, personalized_pagerank
 from affinity.operators.ranking import LIST_LENGTH, POOL_SIZE, best_first, drop_seen, popular_items, top_lists
 from affinity.operators.retrieval import approximate_best_items, best_items
 from affinity.operators.sampling import SEED
@@ -28,28 +28,37 @@ class Walks:
     per_vertex: int = 10
     length: int = 20
     seed: int = SEED
+    vote_boost: float = VOTE_BOOST
+    verified_boost: float = VERIFIED_BOOST
 
     def draw(self, ratings: DataFrame, offset: int) -> DataFrame:
-        weight = engagement_weight() if self.weighted else UNIFORM
+        weight = engagement_weight(self.vote_boost, self.verified_boost) if self.weighted else UNIFORM
         return random_walks(ratings, offset, weight, self.per_vertex, self.length, self.seed)
 
 
-def unseen_items_for(ratings: DataFrame, user: int = DEFAULT_SOURCE, k: int = 10, rounds: int = 10) -> DataFrame:
-    """One user's `k` best unseen items by unpruned PageRank; the smallest user's, if `user` is unknown."""
+def unseen_items_for(ratings: DataFrame, user: int | None = None, k: int = 10, rounds: int = 10) -> DataFrame:
+    """One user's `k` best unseen items by unpruned PageRank. An unknown `user` is an error.
+
+    Without one, the default source is taken, or the smallest user if that doesn't exist.
+    """
     offset = item_offset(ratings)
     graph = Graph(*map(checkpoint, ranking_graph(ratings, offset)))
-    source = choose_source(graph.vertices, user)
+    source = choose_source(graph.vertices, DEFAULT_SOURCE if user is None else user)
+    if user not in (None, source):
+        raise ValueError(f"{user} is not a user of these ratings")
     reached = personalized_pagerank(graph, source, rounds=rounds).scores.where("kind = 'item' AND score > 0")
     scores = reached.selectExpr(f"{bigint(source)} AS user_id", f"vertex_id - {offset}L AS item_id", "score")
     unseen = drop_seen(scores, ratings.where(f"user_id = {bigint(source)}"))
     return top_overall(unseen, best_first("float(score)", "item_id"), k)
 
 
-def user_pagerank(edges: DataFrame, users: DataFrame, offset: int, keep: int = KEEP) -> MultiPageRank:
+def user_pagerank(
+    edges: DataFrame, users: DataFrame, offset: int, keep: int = KEEP, restart: float = RESTART
+) -> MultiPageRank:
     """Multi-source PageRank from every `user_id` in `users` that has an edge."""
     # The id of a user whom the graph doesn't know may be that of an item vertex.
     sources = users.where(f"user_id < {offset}L").selectExpr("user_id AS vertex_id")
-    return MultiPageRank(edges, sources, offset, keep)
+    return MultiPageRank(edges, sources, offset, keep, restart)
 
 
 def pagerank_lists(state: DataFrame, offset: int, seen: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -72,24 +81,6 @@ def related_items(ratings: DataFrame, k: int = LIST_LENGTH, rounds: int = ROUNDS
     return top_per_group(others, ["item_id"], best_first("float(score)", "related_item_id"), k)
 
 
-def estimate_top_items(
-    ratings: DataFrame, users: DataFrame, k: int = 10, rounds: int = 10, keep: int = 40
-) -> DataFrame:
-    """Each user's `k` best items, rated or not, by unpruned PageRank, with scores estimated from below.
-
-    Scores flow backwards here, from all items. A vertex's row is then its own view of the items,
-    and pruning it to `keep` drops those that matter least to it. Going forwards, a popular
-    item can retain only a few of the users who reach it.
-    """
-    offset = item_offset(ratings)
-    backwards = ranking_graph(ratings, offset).edges.selectExpr("dst AS src", "src AS dst", "weight")
-    items = ratings.selectExpr(f"item_id + {offset}L AS vertex_id")
-    state = MultiPageRank(backwards, items, offset, max(keep, k)).after(rounds, "user")
-    wanted = state.join(users.selectExpr("user_id AS vertex_id").distinct(), "vertex_id", "left_semi")
-    scores = score_rows(wanted).selectExpr("vertex_id AS user_id", f"source - {offset}L AS item_id", "score")
-    return top_lists(scores, k)
-
-
 def outside_candidates(scores: DataFrame, train: DataFrame) -> DataFrame:
     """Another recommender's scored, unseen pairs with their content scores, ready for blending."""
     return checkpoint(content_scores(drop_seen(scores.where("score IS NOT NULL"), train), train))
@@ -107,7 +98,8 @@ def embedding_lists(
     """Each user's `k` best unseen items among the most rated, by :func:`walk_embeddings`."""
     users = vectors.where("kind = 'user'").selectExpr("id AS user_id", "embedding")
     items = vectors.where("kind = 'item'").selectExpr("id AS item_id", "embedding")
-    return best_items(users, items.join(popular_items(train, pool_size), "item_id", "left_semi"), train, k)
+    pool = items.join(popular_items(train, pool_size), "item_id", "left_semi")
+    return best_items(users, pool, train, k, precision="double")
 
 
 def split_vectors(vectors: DataFrame, vertices: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ import numpy as np
 import pytest
 
 from affinity.operators.recommenders import Walks
-from affinity.operators.skipgram import SkipGram, train_vectors
+from affinity.operators.skipgram import WALKS_PER_BATCH, SkipGram, train_vectors
 from affinity.plans.recommending import recommend_by_embeddings
 from affinity.queries import embeddings
 from affinity.session import temporary_settings
-from affinity.sources.tables import fold_paths, load_table
+from affinity.sources.tables import fold_paths, load_table, small_table
 from tests.support import table_rows
 
 
@@ -31,16 +31,25 @@ def test_users_lie_closer_to_their_items_than_to_others(spark, folders, data):
     assert np.mean(closer) > 0.85
 
 
-def test_a_joined_model_learns_the_same_as_a_broadcast_one(spark, folders):
-    walks = Walks(per_vertex=4, length=6).draw(load_table(spark, folders["awkward"], "interactions"), 2**40)
+def test_the_vectors_do_not_depend_on_shards_or_broadcasts(spark, folders):
+    walks = Walks(per_vertex=4, length=6).draw(load_table(spark, folders["small"], "interactions"), 2**50)
 
-    def learn():
-        vectors = train_vectors(walks, SkipGram(dimensions=8, window=3, steps=2))
+    def learn(shards):
+        vectors = train_vectors(walks, SkipGram(dimensions=8, window=3, steps=2), shards)
         return np.array([row.embedding for row in sorted(vectors.collect())])
 
-    broadcast = learn()
+    assert walks.count() > 2 * 5 * WALKS_PER_BATCH
+    in_two_shards = learn(2)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        np.testing.assert_allclose(learn(), broadcast, atol=1e-4)
+        np.testing.assert_allclose(learn(5), in_two_shards, atol=1e-4)
+
+
+def test_the_boosts_of_votes_and_purchases_steer_the_walks(spark):
+    rows = [(0, 0, 5.0, False, 0), (0, 1, 5.0, True, 0), (0, 2, 5.0, False, 1)]
+    ratings = small_table(spark, rows, "user_id bigint, item_id bigint, rating double, verified boolean, vote int")
+    walks = Walks(per_vertex=3_000, length=2, vote_boost=2 / np.log(2), verified_boost=1).draw(ratings, 1)
+    taken = Counter(row.walk[1] for row in walks.where("start_id = 0").collect())
+    assert [taken[item] for item in (1, 2, 3)] == pytest.approx([500, 1_000, 1_500], abs=110)
 
 
 def test_recommendations_follow_the_delivered_vectors_and_beat_chance(spark, folders, both_plans, tmp_path, reports):

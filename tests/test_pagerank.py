@@ -6,6 +6,8 @@ import pytest
 from affinity.operators.graph import Graph, item_offset, own_ids, ranking_graph
 from affinity.operators.multi_pagerank import MultiPageRank, score_rows
 from affinity.operators.pagerank import personalized_pagerank
+from affinity.operators.pagerank_estimate import estimate_top_items
+from affinity.operators.recommenders import unseen_items_for, user_pagerank
 from affinity.plans.graphs import rank_for_user, rank_to_accuracy
 from affinity.queries import pagerank, pagerank_sql
 from affinity.sources.tables import load_table, small_table, table_path
@@ -116,27 +118,68 @@ def test_the_recommender_reports_how_many_vertices_hold_a_score(spark, folders,
     assert reports("overlap")[0]["recommendation_count"] == lists.count() > 0
 
 
+def ratings_of(spark, rows):
+    return small_table(spark, rows, "user_id bigint, item_id bigint, rating double")
+
+
+@pytest.mark.parametrize("rounds", [3, 4])
+def test_the_spread_along_a_chain_and_another_restart_share(spark, rounds):
+    chain = ratings_of(spark, [(user, user + step, 5.0) for user in range(6) for step in (0, 1)])
+    spread = user_pagerank(ranking_graph(chain, 10).edges, chain.where("user_id = 0"), 10, restart=0.5)
+    scores, counts = spread.items_and_spread(rounds)
+    assert counts == [3, 4, 5, 6][:rounds]
+    assert sum(row.score for row in score_rows(scores).collect()) == pytest.approx({3: 0.375, 4: 0.3125}[rounds])
+
+
+def test_an_unknown_user_gets_no_list(spark):
+    with pytest.raises(ValueError, match="not a user"):
+        unseen_items_for(ratings_of(spark, [(1, 1, 5.0)]), user=777)
+
+
 @pytest.mark.parametrize("data", ["medium", "awkward"])
 def test_estimates_are_close_to_unpruned_pagerank(spark, folders, data):
-    positions, steps = brute_force.step_matrix(table_rows(folders[data], "interactions"))
-    sources = sorted({row[0] for row in table_rows(folders[data], "holdout") if ("user", row[0]) in positions})
+    train, test = (table_rows(folders[data], name) for name in ("interactions", "holdout"))
+    errors, shares = judge_estimates(pagerank.ppr_all_users_estimate(spark, folders[data]), train, test)
+    assert min(errors) > -1e-12 and np.mean(errors) < 0.001
+    assert np.mean(shares) > 0.99
+
+
+@pytest.mark.parametrize("per_user", [100, 150, 300])
+def test_estimates_for_active_users_keep_the_bounds_that_they_report(spark, reports, per_user):
+    random, appeal = np.random.default_rng(per_user), np.arange(1, 601) ** -0.7
+    rows = [
+        (user, int(item), float(random.integers(3, 6)))
+        for user in range(300)
+        for item in random.choice(600, per_user, replace=False, p=appeal / appeal.sum())
+    ]
+    ratings = ratings_of(spark, rows)
+    errors, shares = judge_estimates(estimate_top_items(ratings, ratings), rows, rows)
+    proven = reports("estimate")[-1]
+    assert -1e-12 < min(errors) and max(errors) <= proven["error_bound"] <= 0.005
+    assert np.mean(shares) >= proven["proven_share"] >= 0.95
+    assert reports("estimate")[0]["dropped_score"] > 0
+
+
+def judge_estimates(estimates, train, test):
+    """The error of each estimate, and the share of the true best score that each list holds."""
+    positions, steps = brute_force.step_matrix(train)
+    sources = sorted({row[0] for row in test if ("user", row[0]) in positions})
     exact = homes = np.eye(len(positions))[[positions["user", user] for user in sources]]
     for _ in range(10):
         exact = 0.85 * exact @ steps + 0.15 * homes
     items = [position for (kind, _), position in positions.items() if kind == "item"]
 
     lists = defaultdict(list)
-    for row in sorted(pagerank.ppr_all_users_estimate(spark, folders[data]).collect()):
+    for row in sorted(estimates.collect(), key=lambda row: (row.user_id, row.rank_pos)):
         lists[row.user_id].append(row)
     assert list(lists) == sources
 
     errors, shares = [], []
     for user, truth in zip(sources, exact):
-        estimates = np.array([row.score for row in lists[user]])
+        scores = np.array([row.score for row in lists[user]])
         true = truth[[positions["item", row.item_id] for row in lists[user]]]
         assert [row.rank_pos for row in lists[user]] == list(range(1, len({row.item_id for row in lists[user]}) + 1))
-        assert len(true) <= 10 and (true > 0).all() and (np.diff(estimates) <= 0).all()
-        errors.extend(true - estimates)
+        assert len(true) <= 10 and (true > 0).all() and (np.diff(scores) <= 0).all()
+        errors.extend(true - scores)
         shares.append(true.sum() / np.sort(truth[items])[-10:].sum())
-    assert min(errors) > -1e-12 and np.mean(errors) < 0.001
-    assert np.mean(shares) > 0.99
+    return errors, shares

@@ -3,7 +3,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from affinity.operators.graph import Graph
 from affinity.operators.ranking import top_lists
+from affinity.operators.recommenders import embedding_lists, retrieve_popular
 from affinity.operators.retrieval import CellIndex, approximate_best_items, best_items
 from affinity.queries import embeddings
 from affinity.sources.tables import small_table
@@ -64,7 +66,7 @@ def test_exact_search_is_the_same_on_both_sides_of_the_size_check(spark, noise,
 def test_cutting_crowded_cells_into_tiles_loses_nothing(spark, large_plans, noise):
     users, items, seen = tables(spark, *noise)
     index = CellIndex(items, seen, tile_side=20)
-    found = top_lists(index.search(users.where("user_id < 60"), index.cell_count, 5).drop("probe_no"))
+    found = top_lists(index.search(index.everywhere(users.where("user_id < 60")), 5))
     assert_same_rows(found.collect(), [row for row in exact_lists(*noise) if row[0] < 60])
 
 
@@ -85,3 +87,33 @@ def test_approximate_retrieval_by_stored_vectors(spark, folders, data):
     rows = found.select("user_vertex_id", "item_vertex_id", "score", "rank_pos").collect()
     assert {row[0] for row in rows} == set(users)
     assert share_of_true_best(rows, users, items, table_rows(folders[data], "graph_edges", "src", "dst")) > 0.9
+
+
+def test_each_user_searches_as_far_as_their_own_scores_require(spark):
+    random = np.random.default_rng(5)
+    items = dict(enumerate((np.repeat(np.eye(8), 50, axis=0) + random.normal(0, 0.05, (400, 8))).tolist()))
+    users, items, seen = tables(spark, {0: [1.0] + [0.0] * 7, 1: [1.0] * 8}, items, [])
+    asking = users.selectExpr("*", "1D AS bar", "cast(array() AS array<int>) AS cells")
+    depths = dict(CellIndex(items, seen).promising(asking, 0.25).selectExpr("user_id", "size(cells)").collect())
+    assert 0 < 3 * depths[0] < depths[1]
+
+
+def vectors_by_kind(spark, items):
+    rows = [("user", 0, [1.0, 1.0]), *(("item", item, vector) for item, vector in items.items())]
+    return small_table(spark, rows, "kind string, id bigint, embedding array<float>")
+
+
+def test_only_the_most_rated_items_are_candidates(spark):
+    vectors = vectors_by_kind(spark, {10: [1.0, 0.0], 11: [2.0, 0.0], 12: [9.0, 0.0]})
+    train = small_table(spark, [(1, 10), (2, 10), (1, 11), (1, 12)], "user_id bigint, item_id bigint")
+    assert sorted(embedding_lists(vectors, train, pool_size=2).collect()) == [(0, 10, 1.0, 2), (0, 11, 2.0, 1)]
+
+    graph = Graph(vectors.selectExpr("id AS vertex_id", "kind"), train.toDF("src", "dst"))
+    found = retrieve_popular(graph, vectors.selectExpr("id AS vertex_id", "embedding"), pool_size=2)
+    assert sorted(found.collect()) == [(0, 10, 1.0, 2), (0, 11, 2.0, 1)]
+
+
+def test_embedding_scores_never_rise_with_the_rank(spark):
+    vectors = vectors_by_kind(spark, {10: [1.0, 0.0], 11: [1.0, 2.0**-25]})
+    train = small_table(spark, [(1, 10), (1, 11)], "user_id bigint, item_id bigint")
+    assert sorted(embedding_lists(vectors, train).collect()) == [(0, 10, 1.0, 2), (0, 11, 1 + 2.0**-25, 1)]
