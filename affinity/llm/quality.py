@@ -18,12 +18,13 @@ from affinity.llm.spans import merge_spans
 from affinity.llm.words import NON_SPACE, Words, distinct_pairs, places_in
 from affinity.operators.skew import lookup
 
-# Each rule's measure and its nominal limit.
+# Each rule's measure and its nominal limit. An echo is a word that equals the one before it.
 RULES = {
     "symbols": ("try_divide(n_symbols, word_chars)", 0.05),
     "capitals": ("try_divide(n_capitals, word_chars)", 0.3),
     "non_letters": ("try_divide(n_non_letters, word_chars)", 0.5),
     "duplicate_lines": ("try_divide(n_dup_lines, n_lines)", 0.5),
+    "echoes": ("try_divide(n_echoes, n_words)", 0.25),
     "long_words": ("try_divide(word_chars, n_words)", 15.0),
     "short_words": ("try_divide(n_words, word_chars)", 0.5),
 }
@@ -38,7 +39,7 @@ COUNTED_BYTES = {
     "n_non_letters": bytes(byte < 0x80 and NON_SPACE[byte] and not bytes([byte]).isalpha() for byte in range(256)),
     "word_chars": bytes(NON_SPACE[byte] and byte & 0xC0 != 0x80 for byte in range(256)),
 }
-COUNTS = ("n_words", *COUNTED_BYTES, "n_lines", "n_dup_lines", "n_repeat_words")
+COUNTS = ("n_words", *COUNTED_BYTES, "n_lines", "n_dup_lines", "n_echoes", "n_repeat_words")
 
 
 def judge_quality(
@@ -135,6 +136,8 @@ def _counts(texts: pa.Array) -> pa.Array:
     distinct_lines, _ = distinct_pairs(lines.rows[worded], lines.ids[worded])
     counts["n_lines"] = np.bincount(lines.rows[worded], minlength=len(texts))
     counts["n_dup_lines"] = counts["n_lines"] - np.bincount(distinct_lines, minlength=len(texts))
+    echoes = (np.diff(words.ids) == 0) & (np.diff(words.rows) == 0)
+    counts["n_echoes"] = np.bincount(words.rows[1:][echoes], minlength=len(texts))
     return structs(**counts, n_repeat_words=_repeated_words(words, 5))
 
 
