@@ -40,6 +40,12 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def known_labels(labels: DataFrame, name: str) -> DataFrame:
+    """One 0 or 1 in the column `name` per `doc_id`. Null ids and other values are ignored, and 1 wins a conflict."""
+    valid = labels.where(F.col("doc_id").isNotNull() & F.col(name).isin(0, 1))
+    return valid.groupBy("doc_id").agg(F.max(name).alias(name))
+
+
 def blocks(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
     """Cut rows into consecutive blocks, each holding at most `block_bytes` of text plus one row."""
     sizes = np.asarray(pc.binary_length(texts), dtype=np.int64)

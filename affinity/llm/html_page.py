@@ -20,7 +20,9 @@ OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 IGNORED_TAGS = frozenset("html head body area base col embed img input link meta param source track wbr".split())
 BREAK_TAGS = frozenset({"br", "hr"})
-CONTAINER_TAGS = frozenset("article aside center details dialog div footer form header main menu nav section td".split())
+CONTAINER_TAGS = frozenset(
+    "article aside center details dialog div footer form header main menu nav section td".split()
+)
 BLOCK_TAGS = CONTAINER_TAGS | frozenset(
     "address blockquote caption dd dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre summary table tbody "
     "tfoot th thead tr ul".split()
@@ -87,7 +89,7 @@ class Page:
         self._open, self._depths = self._elements[:], defaultdict(list)
         self._blocks: list[tuple[Element, str]] = []
         self._pieces: list[str] = []
-        parts = MARKUP.split(OVERLONG_REFERENCE.sub("�", html.removeprefix("﻿")))
+        parts = MARKUP.split(OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
         self._add_text(parts[0])
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if tag and (tag := tag.lower()) not in IGNORED_TAGS:
@@ -182,7 +184,8 @@ class Page:
     @staticmethod
     def _weigh(element: Element) -> None:
         plain, landmark = element.chars - element.link_chars, LANDMARK_WEIGHTS.get(element.tag)
-        element.score = plain * landmark if landmark else (plain + element.score) * (HINT_WEIGHT if element.hinted else 1)
+        hint = HINT_WEIGHT if element.hinted else 1
+        element.score = plain * landmark if landmark else (plain + element.score) * hint
         if element.furniture:
             element.score = 0
         elif element.in_furniture:

@@ -80,7 +80,8 @@ class _Library:
             phrases = [slice(start - edges[0], end - edges[0]) for start, end in zip(edges[1::2], edges[2::2])]
             if sum(phrase.stop - phrase.start for phrase in phrases) < 2:
                 raise ValueError(f"a template of {label} needs at least two words in key phrases")
-            self.templates.append(_Template(label, words.ids[edges[0] : edges[-1]], phrases, number < len(BASE_PHRASES)))
+            spelled = words.ids[edges[0] : edges[-1]]
+            self.templates.append(_Template(label, spelled, phrases, number < len(BASE_PHRASES)))
 
 
 class _Index:
@@ -140,7 +141,9 @@ class _Index:
         agree = np.flatnonzero(~steps[:2].any(axis=0) & (steps[2] <= self._slack))
         return np.unique(votes[:, np.concatenate([agree, agree + 1])], axis=1)
 
-    def _verify(self, template: _Template, words: Words, ids: np.ndarray, rows: np.ndarray, starts: np.ndarray):
+    def _verify(
+        self, template: _Template, words: Words, ids: np.ndarray, rows: np.ndarray, starts: np.ndarray
+    ) -> np.ndarray:
         """The score of each candidate, or 0 if it is too low or a key phrase is missing."""
         slack = 0 if template.base else self._slack
         found = np.zeros((len(starts), len(template.words)), bool)

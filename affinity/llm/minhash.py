@@ -23,8 +23,10 @@ class MinHash:
     """
 
     def __init__(self, shingle: int = 5, threshold: float = 0.8, bits: int = 4, hashes: int = 192, miss: float = 1e-6):
-        if shingle < 1 or not 0 < threshold <= 1 or not 1 <= bits <= 16 or hashes % 64:
-            raise ValueError("need a positive shingle, a threshold in (0, 1], 1 to 16 bits, and hashes in multiples of 64")
+        if shingle < 1 or not 0 < threshold <= 1:
+            raise ValueError("shingle must be positive, and threshold above 0 and at most 1")
+        if not 1 <= bits <= 16 or hashes % 64:
+            raise ValueError("bits must be from 1 to 16, and hashes a multiple of 64")
         self.shingle, self.bits, self.hashes = shingle, bits, hashes
         self.threshold = Fraction(threshold).limit_denominator(10**6)
         widths = [width for width in range(1, hashes + 1) if (1 - threshold**width) ** (hashes // width) <= miss / 2]

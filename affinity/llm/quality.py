@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from affinity.lineage import checkpoint, checkpoint_measured
 from affinity.llm.binomial import at_most, upper_bound
-from affinity.llm.documents import keyed, per_text, structs
+from affinity.llm.documents import keyed, known_labels, per_text, structs
 from affinity.llm.fingerprints import RollingHash, scramble
 from affinity.llm.spans import merge_spans
 from affinity.llm.words import NON_SPACE, Words, distinct_pairs, places_in
@@ -88,11 +88,10 @@ def certify_cutoffs(measures: DataFrame, labels: DataFrame, risk: float = 0.05,
     """
     if not (0 < risk < 1 and 0 < error < 1):
         raise ValueError("risk and error must lie between 0 and 1")
-    known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("good"))
     examples = (
-        lookup(measures.where("NOT base_failed"), known, "doc_id")
+        lookup(measures.where("NOT base_failed"), known_labels(labels, "quality"), "doc_id")
         .groupBy("stratum", "variant", "severity")
-        .agg(F.max("good").alias("good"))
+        .agg(F.max("quality").alias("good"))
     )
     step = F.least(F.round(F.col("severity") * STEPS).cast("long"), F.lit(MOST_LENIENT + 1)).alias("step")
     tally = F.sum("good").alias("good"), F.sum("bad").alias("bad")
@@ -101,7 +100,8 @@ def certify_cutoffs(measures: DataFrame, labels: DataFrame, risk: float = 0.05,
     strata, found = checkpoint_measured(histogram.groupBy("stratum").agg(F.sum("good").alias("size")), total="count(*)")
     share = error / max(1, found["total"])
     pooled = F.pow(1 - risk, "size") > share
-    pools = strata.select("stratum", pooled.alias("pooled"), F.when(~pooled, F.to_json(F.array("stratum"))).alias("pool"))
+    pool = F.when(~pooled, F.to_json(F.array("stratum")))
+    pools = strata.select("stratum", pooled.alias("pooled"), pool.alias("pool"))
     by_pool = lookup(histogram, pools, "stratum").groupBy("pool", "step").agg(*tally).groupBy("pool")
     cutoffs = by_pool.applyInArrow(lambda counts: _select_cutoff(counts, risk, share), CUTOFFS)
     return lookup(pools, cutoffs, "pool").drop("pool")

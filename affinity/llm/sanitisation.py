@@ -8,7 +8,7 @@ with that entity and hardly anywhere else. Over the whole corpus, with probabili
 is 0 for a term that says nothing about the entity and 1 for a term that implies it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -102,8 +102,8 @@ def _revealing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
     terms = wanted.groupBy("term").agg(F.sum("documents").alias("with_term"))
 
     information = F.log(corpus.get["size"] / F.col("with_entity"))
-    mutual = information + F.log(F.col("together") / F.col("with_term"))
-    scored = lookup(lookup(pairs, entities, "entity"), terms, "term").withColumn("level", F.try_divide(mutual, information))
+    level = F.try_divide(information + F.log(F.col("together") / F.col("with_term")), information)
+    scored = lookup(lookup(pairs, entities, "entity"), terms, "term").withColumn("level", level)
     risky = scored.where(F.col("level") >= min(policy.generalise_at, policy.remove_at))
     return (
         lookup(mentions, risky, ["entity", "term"])
@@ -112,7 +112,7 @@ def _revealing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def _term_counts(batches):
+def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each block of texts, in how many of them each term occurs."""
     for batch in batches:
         for block in blocks(batch["text"], COUNTED_BYTES):
@@ -181,7 +181,7 @@ def _rewrite(texts: pa.Array, revealing: pa.Array, policy: Policy) -> pa.Array:
     return structs(spans=by_row(found.holders[rows], located, len(texts)), changed=pa.array(changed, pa.string()))
 
 
-def _replace(text: bytes, spans, policy: Policy) -> str:
+def _replace(text: bytes, spans: Iterable[tuple[int, int, int]], policy: Policy) -> str:
     pieces, done = [], 0
     for start, end, kind in sorted(spans):
         if start >= done:

@@ -167,6 +167,7 @@ def _read_back(rows: DataFrame, passages: DataFrame) -> DataFrame:
 def _digests(texts: pa.Array, passages: pa.Array) -> pa.Array:
     words = Words(texts, NON_SPACE)
     rows, starts, ends = flat_spans(passages)
+    ends = np.minimum(ends, words.counts[rows])
     places = zip(words.starts[words.bounds[rows] + starts], words.ends[words.bounds[rows] + ends - 1])
     spelled = (b" ".join(words.content[start:end].tobytes().split()) for start, end in places)
     return lists(pa.array([hashlib.sha256(passage).digest() for passage in spelled], pa.binary()), lengths(passages))

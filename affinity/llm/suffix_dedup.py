@@ -80,8 +80,8 @@ def remove_repeated_bytes(
 
     spans = reduce(DataFrame.union, repeats).groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     cut = per_text(_cut, f"spans {SPANS}, kept binary")(F.col("text"), "spans").alias("cut")
-    result = lookup(rows, spans, KEY, "left").select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), cut)
-    return result.select("doc_id", "n_bytes", "cut.*")
+    n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
+    return lookup(rows, spans, KEY, "left").select("doc_id", n_bytes, cut).select("doc_id", "n_bytes", "cut.*")
 
 
 def _verdicts(fragments: DataFrame, sort: "_SuffixSort") -> DataFrame:
@@ -176,7 +176,8 @@ class _SuffixSort:
         salt = scramble(scramble(suffixes["doc"]) + scramble(suffixes["variant"] + suffixes["place"])) % salts
         bucket = scramble(found.fingerprints.view(np.uint64) + salt) % buckets
 
-        around = sliding_window_view(np.pad(content, (self.reach, self.length)), self.reach + self.length)[found.anchors]
+        padded = np.pad(content, (self.reach, self.length))
+        around = sliding_window_view(padded, self.reach + self.length)[found.anchors]
         columns = np.arange(self.length, dtype=np.int16)
         strings = around[:, self.reach :] * (columns < suffixes["size"][:, None])
         contexts = around[:, : self.reach][:, ::-1] * (columns[: self.reach] < suffixes["context_size"][:, None])
@@ -253,7 +254,9 @@ def _ages(suffixes: np.ndarray) -> np.ndarray:
     return ages
 
 
-def _sorted_runs(buckets: np.ndarray, suffixes: np.ndarray, strings: np.ndarray, contexts: np.ndarray) -> pa.RecordBatch:
+def _sorted_runs(
+    buckets: np.ndarray, suffixes: np.ndarray, strings: np.ndarray, contexts: np.ndarray
+) -> pa.RecordBatch:
     """Sort suffixes and return one front-coded run for each bucket that gets any."""
     order = sort_order(buckets, strings, suffixes["size"])
     buckets, suffixes = buckets[order], suffixes[order]

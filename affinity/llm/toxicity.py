@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinity.lineage import checkpoint, checkpoint_counted
-from affinity.llm.documents import by_row, per_text, structs, whole_row, whole_text
+from affinity.llm.documents import by_row, known_labels, per_text, structs, whole_row, whole_text
 from affinity.llm.fingerprints import RollingHash, scramble
 from affinity.llm.spans import bounds_of, owners
 from affinity.llm.words import ALPHANUMERIC, Words
@@ -32,6 +32,7 @@ FOLDS = 4
 # A word belongs to one class if a G-test says so at p = 0.001, its rate there is RATE_RATIO times
 # that in the other, and at least PREVALENCE of the class's documents use it.
 SIGNIFICANCE, RATE_RATIO, PREVALENCE = 10.83, 6, 0.003
+USES = "family bigint, uses array<struct<word: bigint, context: bigint>>"
 
 
 @dataclass(frozen=True)
@@ -89,10 +90,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 5_000, word
     Null ids and labels are ignored, and an id with both labels is toxic. Without toxic examples, or without
     any, every text scores below one half.
     """
-    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known, count = checkpoint_counted(known.join(docs.select("doc_id").distinct(), "doc_id"))
+    known, count = checkpoint_counted(known_labels(labels, "toxic").join(docs.select("doc_id").distinct(), "doc_id"))
     texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
-    ordinary, toxic = (known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(sample) for label in (0, 1))
+    classes = (known.where(F.col("toxic") == label) for label in (0, 1))
+    ordinary, toxic = (rows.orderBy(F.xxhash64("doc_id")).limit(sample) for rows in classes)
     trained = _train_dictionaries(lookup(texts, sized(ordinary.union(toxic), 8 * sample), "doc_id"), words)
 
     def measure(block: pa.Array) -> pa.Array:
@@ -143,7 +144,8 @@ class _CodedTexts:
         """Per text its `family`, and each distinct word with a hash of its first neighbours."""
         _, first = np.unique(self.words.rows << 32 | self.words.ids, return_index=True)
         rows = self.words.rows[first]
-        starts, ends = np.maximum(first - 1, self.words.bounds[rows]), np.minimum(first + 2, self.words.bounds[rows + 1])
+        starts = np.maximum(first - 1, self.words.bounds[rows])
+        ends = np.minimum(first + 2, self.words.bounds[rows + 1])
         contexts = RollingHash(self.codes).of(starts, ends - starts)
         uses = structs(word=self.codes[first].view(np.int64), context=contexts.view(np.int64))
         return structs(family=self.families(), uses=by_row(rows, uses, len(self.words.counts)))
@@ -151,16 +153,15 @@ class _CodedTexts:
 
 def _train_dictionaries(examples: DataFrame, size: int) -> list[Dictionaries]:
     """Dictionaries trained without each of the folds, and lastly on all examples."""
-    uses_of = per_text(
-        lambda texts: _CodedTexts(texts).uses(), "family bigint, uses array<struct<word: bigint, context: bigint>>"
-    )
-    uses = examples.select("toxic", uses_of(F.col("text")).alias("own")).select("toxic", "own.family", F.inline("own.uses"))
+    own = per_text(lambda texts: _CodedTexts(texts).uses(), USES)(F.col("text"))
+    uses = examples.select("toxic", own.alias("own")).select("toxic", "own.family", F.inline("own.uses"))
     # A word counts once per wording and family, so copies of one text can't make its words look typical.
     evidence = uses.groupBy("word", "toxic", "context").agg(F.min("family").alias("family")).drop("context").distinct()
     evidence = checkpoint(evidence.withColumn("fold", F.col("family") % FOLDS))
 
     totals = np.zeros((FOLDS + 1, 2, 2))
-    for fold, label, *counts in evidence.groupBy("fold", "toxic").agg(F.count("*"), F.count_distinct("family")).collect():
+    sizes = evidence.groupBy("fold", "toxic").agg(F.count("*"), F.count_distinct("family"))
+    for fold, label, *counts in sizes.collect():
         totals[np.arange(FOLDS + 1) != fold, label] += counts
 
     def total(label: int, figure: int) -> Column:

@@ -4,6 +4,8 @@ Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns
 treats nulls, empty texts, ties, repeated rows and extra columns as its operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from affinity.llm.decontamination import drop_contaminated
@@ -12,7 +14,7 @@ from affinity.llm.near_dedup import drop_near_duplicates
 from affinity.llm.queries import packing_plan, read_table, toxicity_model
 from affinity.llm.sanitisation import sanitise
 from affinity.llm.toxicity import drop_toxic
-from affinity.session import new_folder
+from affinity.session import build_session, new_folder
 from affinity.sources.tables import store_and_report
 
 
@@ -56,3 +58,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store_and_report(stage(spark, docs, sf_dir), f"{folder}/{name}", name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the packing plan")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

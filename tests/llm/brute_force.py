@@ -105,7 +105,8 @@ def token_pieces(docs: list[tuple], tokenizer, capacity: int = 1024) -> list[tup
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         for piece, end in enumerate(sorted(range(len(ids), 0, -capacity))):
             part = ids[max(0, end - capacity) : end]
-            results.append((doc_id, piece, end - len(part), len(part), zlib.crc32(struct.pack(f"<{len(part)}I", *part))))
+            checksum = zlib.crc32(struct.pack(f"<{len(part)}I", *part))
+            results.append((doc_id, piece, end - len(part), len(part), checksum))
     return results
 
 
@@ -148,7 +149,8 @@ def identifiers(text: str | None) -> list[tuple]:
         ("card", r"[0-9]([\x20-]?[0-9])+", lambda match: 16 <= len(digits(match)) <= 19 and luhn(match)),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 8 <= len(digits(match)) <= 15),
     ]
-    return [(kind, *m.span()) for kind, pattern, valid in rules for m in re.finditer(pattern, text or "") if valid(m[0])]
+    matches = ((kind, match, valid) for kind, pattern, valid in rules for match in re.finditer(pattern, text or ""))
+    return [(kind, *match.span()) for kind, match, valid in matches if valid(match[0])]
 
 
 def identifier_counts(docs: list[tuple]) -> list[tuple]:

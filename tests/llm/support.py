@@ -43,7 +43,7 @@ ODD_DOCS = [
     (-5, " \t\n\x0b\x0c\r "),
     (-4, "One"),
     (-3, "one"),
-    (-2, "a\0b " * 60 + "   😀 ÉCOLE"),
+    (-2, "a\0b " * 60 + "\u00a0\u2003 😀 ÉCOLE"),
     (-1, "z" * 700),
     (2**40, prose(1, 90)),
     (2**40, prose(1, 90)),

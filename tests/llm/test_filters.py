@@ -97,7 +97,7 @@ def test_licence_templates_tolerate_small_changes_but_not_a_missing_key_phrase(s
         grant.replace("free of", "for a"): [],
         f"{prose(1, 20_000)}\nLicensed under the Apache License, Version 2.0.": ["apache-2.0"],
         "the GNU Lesser General Public License, version 3": ["lgpl-3.0", "gpl"],
-        "CC BY-NC-SA 4.0, all rights reserved. All rights reserved": ["cc-by", "cc-by-nc-sa-4.0", "reserved", "reserved"],
+        "CC BY-NC-SA 4.0, all rights reserved. All rights reserved": ["cc-by", "cc-by-nc-sa-4.0", *["reserved"] * 2],
         "license version apache 0 2, mit der License": [],
         "ends with the MIT": [],
         "License starts here": [],

@@ -14,6 +14,7 @@ from tests.support import bag, table_rows
 
 STORY, MORE = prose(1, 40), prose(2, 30)
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/a?x>y'>About us</a></ul>"
+SCRAPS = "<p> </p> <div> </div> <a> </a> <td> <li> <nav> </nav> < > <!-- &# <b x=' text".split()
 
 
 def main_text(html):
@@ -52,7 +53,7 @@ def test_the_main_text_of_one_page(html, expected):
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <td> <li> <nav> </nav> < > <!-- &# <b x=' text".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_gives_trimmed_blocks(pieces):
     text = main_text(" ".join(pieces))
     assert all(block == " ".join(block.split()) != "" for block in text.splitlines())

@@ -27,7 +27,7 @@ STRINGS = st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=6).map(byt
 
 
 @repeatable
-@given(st.lists(st.text("aB9É_ \n\x0b\0 ", max_size=12), min_size=1, max_size=5))
+@given(st.lists(st.text("aB9É_ \n\x0b\0\u00a0", max_size=12), min_size=1, max_size=5))
 def test_words_are_those_of_the_patterns(texts):
     for words, split in (
         (Words(pa.array(["skipped", *texts])[1:], NON_SPACE), brute_force.spaced_words),

@@ -15,7 +15,8 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest_alone(spark, tmp_p
     planted = [(1, f"{clean[0][1]} grobnak snivwit"), (301, clean[1][1]), (302, edited(clean[2][1], 1, 1))]
     planted += [(303, f"{prose(401, 40)} {question}"), (304, "mail me at me@mail.example")]
     labels = [(doc_id, 1, int(doc_id < 200)) for doc_id, _ in rude + clean]
-    folder = write_corpus(tmp_path, documents=rude + clean + planted + ODD_DOCS, labels=labels, benchmark=[(1, question)])
+    docs = rude + clean + planted + ODD_DOCS
+    folder = write_corpus(tmp_path, documents=docs, labels=labels, benchmark=[(1, question)])
 
     packed, original = corpus_pipeline.run(spark, folder), read_table(spark, folder, "documents")
     assert [line["table"] for line in reports("stored")] == [name for name, _ in corpus_pipeline.STAGES]
