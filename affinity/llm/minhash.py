@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from affinity.functions.arrays import row_lists
 from affinity.llm.binomial import at_most
-from affinity.llm.documents import KEY, byte_strings, structs, text_bytes
+from affinity.llm.documents import KEY, by_row, byte_strings, structs, text_bytes
 from affinity.llm.fingerprints import RollingHash, scramble
 from affinity.llm.spans import bounds_of
 from affinity.llm.words import NON_SPACE, Words, distinct_pairs
@@ -41,13 +41,22 @@ class MinHash:
         by_chance = 0.5**self.bits
         return (matches / self.hashes - by_chance) / (1 - by_chance)
 
-    def sketch(self, texts: pa.Array) -> pa.Array:
-        """The :data:`SKETCH` of each text. A signature is packed as one plane of `hashes` bits per retained bit."""
+    def _hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts, NON_SPACE, lower=True)
         rows, starts, sizes = words.windows(self.shingle, keep_short=True)
         examples, kinds = words.kinds(starts, sizes)
         rows, kinds = distinct_pairs(rows, kinds)
-        codes = scramble(RollingHash(words.hashes()).of(starts[examples], sizes[examples])).astype(np.uint32)[kinds]
+        return rows, scramble(RollingHash(words.hashes()).of(starts[examples], sizes[examples]))[kinds]
+
+    def shingles(self, texts: pa.Array) -> pa.Array:
+        """One hash for each distinct shingle of each text."""
+        rows, codes = self._hashed_sets(texts)
+        return by_row(rows, codes.view(np.int64), len(texts))
+
+    def sketch(self, texts: pa.Array) -> pa.Array:
+        """The :data:`SKETCH` of each text. A signature is packed as one plane of `hashes` bits per retained bit."""
+        rows, codes = self._hashed_sets(texts)
+        codes = codes.astype(np.uint32)
         counts = np.bincount(rows, minlength=len(texts))
         filled = np.flatnonzero(counts)
         set_starts, permuted = bounds_of(counts)[filled], np.empty_like(codes)

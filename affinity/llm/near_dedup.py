@@ -5,13 +5,15 @@
    once or a few times and not once per band or partner.
 3. Families are cut into tiles of bounded size. A task estimates similarities in its tile from the packed
    signatures, confirms the plausible pairs, and emits only a spanning forest.
-4. If a family's members still lie in several components, those outside the largest one meet every other tile.
-   That leaves no candidate pair undecided, and costs nothing for a group that is connected already.
+4. If a family's members still lie in several components, the strays outside the largest one meet every other
+   tile. That leaves no candidate pair undecided, and costs nothing for a group that is connected already.
+   Where strays are many, as under shared boilerplate, an exact bound first rules out those that can't be linked.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from affinity.functions.expressions import named
 from affinity.lineage import checkpoint, checkpoint_counted, checkpoint_measured
 from affinity.llm.components import smallest_reachable
 from affinity.llm.documents import KEY, LAST_ID, key_columns, keyed, per_text, whole_row
@@ -21,6 +23,8 @@ from affinity.operators.skew import lookup, top_per_group
 NODE = "struct<doc: bigint, variant: bigint>"
 # A text takes one place in a tile for every started run of this many bytes.
 PLACE_BYTES = 2048
+# Up to this many tiles of strays, comparing them costs less than ruling them out.
+FEW_TILES = 4
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash | None = None, tile_places: int = 1024) -> DataFrame:
@@ -80,7 +84,15 @@ def _roots(nodes: DataFrame, texts: DataFrame, minhash: MinHash, tile_places: in
     roots = smallest_reachable(links, link_count)
     if not found["divided"]:
         return roots
-    more, more_count = link(_undecided_cells(members.where("tiles > 1"), roots, tile_places))
+    divided = lookup(members.where("tiles > 1"), roots, "node", "left")
+    divided = checkpoint(divided.select("family", "node", "places", F.coalesce("root", "node").alias("component")))
+    layouts, found = checkpoint_measured(_layouts(divided, tile_places), stray_tiles="max(stray_tiles)")
+    if not found["stray_tiles"]:
+        return roots
+    if found["stray_tiles"] > FEW_TILES:
+        divided = checkpoint(_linkable(divided, candidates, minhash))
+        layouts = _layouts(divided, tile_places)
+    more, more_count = link(_undecided_cells(divided, layouts))
     return smallest_reachable(roots.union(more), link_count + more_count) if more_count else roots
 
 
@@ -97,11 +109,26 @@ def _families(nodes: DataFrame, tile_places: int) -> DataFrame:
     return lookup(members, sizes, "family")
 
 
-def _undecided_cells(members: DataFrame, roots: DataFrame, tile_places: int) -> DataFrame:
-    """Tile each family anew, strays first and its largest component last, and pair every stray tile with every tile."""
-    members = lookup(members, roots, "node", "left").withColumn("component", F.coalesce("root", "node"))
-    members = checkpoint(members.select("family", "node", "places", "component"))
-    layouts = (
+def _linkable(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that share enough shingles with other components to reach the threshold with any of their family."""
+    texts = members.select("node", "component").distinct().join(candidates, "node")
+    shingles_of = per_text(minhash.shingles, "array<bigint>")
+    shingles = texts.select("node", "component", F.explode(shingles_of(F.col("text"))).alias("shingle"))
+    spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("crosses"))
+    by_node = lookup(shingles, spread, "shingle").groupBy("node")
+    counts = by_node.agg(*named(size="count(*)", shared="count_if(crosses)"))
+
+    def suffices(union: str) -> str:
+        return f"shared * {minhash.threshold.denominator} >= ({union}) * {minhash.threshold.numerator}"
+
+    possible = checkpoint(members.join(counts.where(suffices("size")), "node"))
+    smallest = possible.groupBy("family").agg(F.min("size").alias("smallest"))
+    return lookup(possible, smallest, "family").where(suffices("smallest + size - shared")).select(*members.columns)
+
+
+def _layouts(members: DataFrame, tile_places: int) -> DataFrame:
+    """For each family with strays: its `largest` component, and the tiles that this and the strays need."""
+    return (
         members.groupBy("family", "component")
         .agg(F.sum("places").alias("size"))
         .groupBy("family")
@@ -112,6 +139,10 @@ def _undecided_cells(members: DataFrame, roots: DataFrame, tile_places: int) ->
         )
         .where("stray_tiles > 0")
     )
+
+
+def _undecided_cells(members: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Tile each family anew, with the strays first, and pair every tile of strays with every tile."""
     stray, stray_tiles = F.col("component") != F.col("largest"), F.col("stray_tiles")
     side = F.when(stray, _tile("stray_tiles")).otherwise(stray_tiles + _tile("largest_tiles"))
     partners = F.sequence(F.lit(0), stray_tiles + F.when(stray, F.col("largest_tiles")).otherwise(0) - 1)
