@@ -68,7 +68,9 @@ class Element:
     chars: int = 0
     link_chars: int = 0
     links: int = 0
+    headline_chars: int = 0
     score: float = 0.0
+    fullest_child: "Element | None" = None
 
     @property
     def path(self) -> str:
@@ -175,6 +177,9 @@ class Page:
                 parent.chars += element.chars
                 parent.link_chars += element.link_chars
                 parent.links += element.links
+                parent.headline_chars += element.chars * (element.tag in ("h1", "h2"))
+                if is_container and (not parent.fullest_child or element.chars > parent.fullest_child.chars):
+                    parent.fullest_child = element
                 # Until an element is weighed, its score holds what its nested containers lose by decay.
                 plain = element.chars - element.link_chars
                 parent.score += DECAY * (plain + element.score) - plain if is_container else element.score
@@ -186,6 +191,10 @@ class Page:
         plain, landmark = element.chars - element.link_chars, LANDMARK_WEIGHTS.get(element.tag)
         hint = HINT_WEIGHT if element.hinted else 1
         element.score = plain * landmark if landmark else (plain + element.score) * hint
+        # A wrapper that adds nothing but a headline to a text is the better choice of the two.
+        body = element.fullest_child
+        if element.parent and body and 0 < element.headline_chars == element.chars - body.chars:
+            element.score = max(element.score, body.score * HINT_WEIGHT)
         if element.furniture:
             element.score = 0
         elif element.in_furniture:

@@ -44,9 +44,10 @@ def main_text(html):
         ),
         (f"<table><tr><td>{MENU}<td><h1>T</h1>{STORY}<p>{MORE}<tr><td>Small print</table>", f"T\n{STORY}\n{MORE}"),
         (f"<div class='part'>{STORY * 4}</div><div>Note</div><div class='part'>End</div>", f"{STORY * 4}\nEnd"),
+        (f"<div><h2>Title</h2><div class='post-text'><p>{STORY}</div></div><div>Imprint</div>", f"Title\n{STORY}"),
         ("<div><b>" * 20_000 + "deep" + "</i>" * 20_000, "deep"),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_the_main_text_of_one_page(html, expected):
     assert main_text(html) == expected
