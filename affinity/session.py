@@ -1,6 +1,8 @@
 """The Spark session and what jobs need to know about it."""
 
+import atexit
 import math
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -44,15 +46,16 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir`` and make sure checkpoints can go there.
 
-    Only a local session may leave the setting out, and then gets a temporary folder.
+    Only a local session may leave the setting out, and then gets a temporary folder until its process ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="affinity-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

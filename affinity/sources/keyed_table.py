@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Sequence
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,11 +50,11 @@ class KeyedTable:
 
     def _newest(self, layers: Sequence[DataFrame]) -> DataFrame:
         """Each key's row from the last of the layers that has it."""
-
-        def underlay(newer: DataFrame, older: DataFrame) -> DataFrame:
-            return lookup(older, newer.select(*self._keys), self._keys, "left_anti").unionByName(newer)
-
-        return reduce(underlay, reversed(layers))
+        rows, replaced = layers[-1], layers[-1].select(*self._keys)
+        for older in reversed(layers[:-1]):
+            rows = lookup(older, replaced, self._keys, "left_anti").unionByName(rows)
+            replaced = replaced.union(older.select(*self._keys))
+        return rows
 
     def _publish(self, manifest: dict) -> None:
         self._manifest_file(manifest["version"] % 2).write_text(json.dumps(manifest))

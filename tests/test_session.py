@@ -19,9 +19,10 @@ def test_new_folders_lie_in_the_configured_folder(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir") + "/")
 
 
-def test_a_cluster_must_name_its_shared_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(session_without_a_folder("yarn"))
+        shared_folder(session_without_a_folder(master))
 
 
 def test_a_local_session_gets_a_temporary_folder(tmp_path, monkeypatch):
