@@ -2,11 +2,15 @@
 
 import json
 import os
+import re
+from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +26,14 @@ TOKENIZED_BYTES = 1 << 22
 # A task forgets the words it has tokenized once they take this much memory.
 MEMORY_BYTES = 1 << 25
 
+# How the byte-level pre-tokenizer splits a text, and the options that would make its merging differ.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BPE_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+SPECIAL = re.compile(r"<\S+")
+# Words left to the tokenizer itself: possible special tokens, characters whose class may depend on the
+# version of Unicode, and very long ones.
+UNUSUAL = r"(?s)<|[^\x{0}-\x{4FF}\x{2000}-\x{206F}]|^.{200}"
+
 
 def default_tokenizer() -> str:
     """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
@@ -40,7 +52,8 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
     if capacity < 1:
         raise ValueError("capacity must be positive")
     definition = Path(tokenizer or default_tokenizer()).read_text(encoding="utf-8")
-    encoder = _Encoder(docs.sparkSession.sparkContext.broadcast(definition), _splits_at_spaces(json.loads(definition)))
+    share = docs.sparkSession.sparkContext.broadcast
+    encoder = _Encoder(share(definition), share(_merge_ranks(json.loads(definition))))
 
     def pieces(texts: pa.Array) -> pa.Array:
         ids, bounds = encoder.encode(texts)
@@ -53,25 +66,40 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
         cut = structs(piece=numbers.astype(np.int32), start=ends - sizes, length=sizes, ids=content)
         return by_row(rows, cut, len(texts))
 
-    pieces_of = per_text(pieces, PIECES, TOKENIZED_BYTES)
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.inline(pieces_of(F.make_valid_utf8(whole_text()))))
+    cut = per_text(pieces, PIECES, TOKENIZED_BYTES)(F.make_valid_utf8(whole_text()))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.inline(cut))
+
 
+def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
+    """The tokens of a plain byte-level BPE whose ids follow the order of its merges; None for any other tokenizer.
 
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether a tokenizer always ends a token where white space follows anything else."""
-    splitter = definition.get("pre_tokenizer") or {}
-    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    plain_specials = all(
-        len(token["content"].split()) == 1 and not token["rstrip"] for token in definition.get("added_tokens", [])
-    )
-    return byte_level and not splitter["add_prefix_space"] and not definition.get("normalizer") and plain_specials
+    Such a tokenizer always ends a token where white space follows anything else.
+    """
+    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
+    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and "merges" in model
+    extras = [definition.get("normalizer"), splitter.get("add_prefix_space"), *map(model.get, BPE_OPTIONS)]
+    specials = {token["content"]: token["rstrip"] for token in definition.get("added_tokens", [])}
+    if not byte_level or any(extras) or any(strips or not SPECIAL.fullmatch(text) for text, strips in specials.items()):
+        return None
+    # Printable bytes are spelled as themselves, and the others, in order, as the code points from 256.
+    printable = [byte for byte in range(0x21, 256) if chr(byte).isprintable()]
+    others = (byte for byte in range(256) if byte not in printable)
+    byte_of = {**dict(zip(printable, printable)), **dict(enumerate(others, 256))}
+    tokens = [*map(chr, byte_of), *("".join(merge).replace(" ", "") for merge in model["merges"])]
+    if [model["vocab"].get(token) for token in tokens] != list(range(len(tokens))):
+        return None
+    return {token.translate(byte_of).encode("latin-1"): rank for rank, token in enumerate(tokens)}
 
 
 class _Encoder:
-    """A tokenizer that encodes each distinct word once, where that gives the same ids as encoding whole texts."""
+    """A tokenizer inside a task.
+
+    With merge `ranks`, each distinct word is encoded once, and common scripts by tiktoken's faster merging.
+    Neither changes the ids.
+    """
 
-    def __init__(self, definition: Broadcast, by_word: bool):
-        self._definition, self._by_word = definition, by_word
+    def __init__(self, definition: Broadcast, ranks: Broadcast):
+        self._definition, self._ranks = definition, ranks
         self._forget()
 
     def _forget(self) -> None:
@@ -84,10 +112,22 @@ class _Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("own", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks.value, special_tokens={})
+
+    def _spell(self, words: pa.StringArray) -> Iterator[list[int]]:
+        unusual = pc.or_(pc.match_substring_regex(words, UNUSUAL), not self._ranks.value)
+        for word, exact in zip(np.asarray(words), np.asarray(unusual).tolist()):
+            if exact:
+                yield self._tokenizer.encode(word, add_special_tokens=False).ids
+            else:
+                yield self._merger.encode_ordinary(word)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
         content, bounds = text_bytes(texts)
-        cuts = _word_ends(content) if self._by_word else np.zeros(len(content) + 1, bool)
+        cuts = _word_ends(content) if self._ranks.value else np.zeros(len(content) + 1, bool)
         cuts[bounds] = True
         edges = np.flatnonzero(cuts)
         words = byte_strings(content, edges).dictionary_encode()
@@ -100,9 +140,7 @@ class _Encoder:
         places = places_in(words, self._known)
         new = words.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
-        encode = self._tokenizer.encode
-        spelled = new.cast(pa.string()).to_numpy(zero_copy_only=False)
-        ids = pa.array((encode(word, add_special_tokens=False).ids for word in spelled), self._ids.type)
+        ids = pa.array(self._spell(new.cast(pa.string())), self._ids.type)
         self._known, self._ids = pa.concat_arrays([self._known, new]), pa.concat_arrays([self._ids, ids])
         return self._ids.take(places)
 
