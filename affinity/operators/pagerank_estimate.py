@@ -15,8 +15,6 @@ from affinity.operators.pagerank import RESTART
 from affinity.operators.ranking import top_lists
 from affinity.reporting import report
 
-TIGHTENING = 4
-
 
 def estimate_top_items(
     ratings: DataFrame,
@@ -55,7 +53,8 @@ def estimate_top_items(
         report("estimate", floor=floor, error_bound=error, dropped_score=found["dropped"], proven_share=proven)
         if proven >= share:
             return contenders.where(f"rank_pos <= {k}")
-        error /= TIGHTENING
+        # What may be missed shrinks at least in proportion to the error.
+        error *= min(0.5, (1 / share - 1) / (1 / proven - 1))
 
 
 def _best_items(state: DataFrame, offset: int, k: int) -> DataFrame:
