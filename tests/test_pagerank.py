@@ -131,6 +131,14 @@ def test_the_spread_along_a_chain_and_another_restart_share(spark, rounds):
     assert sum(row.score for row in score_rows(scores).collect()) == pytest.approx({3: 0.375, 4: 0.3125}[rounds])
 
 
+def test_a_split_hub_retains_the_scores_above_the_floor_too(spark):
+    star = ratings_of(spark, [(0, item, rating) for item, rating in enumerate([5.0, 4.0, 3.0, 1.0, 1.0, 1.0])])
+    backwards = ranking_graph(star, 1).edges.selectExpr("dst AS src", "src AS dst", "weight")
+    spread = MultiPageRank(backwards, star.selectExpr("item_id + 1 AS vertex_id"), 1, 1, block_entries=12, floor=0.1)
+    found = score_rows(spread.after(1, "user")).collect()
+    assert_same_rows(found, [(0, item, 0.85 * (6 - item) / 15) for item in (1, 2, 3)])
+
+
 def test_an_unknown_user_gets_no_list(spark):
     with pytest.raises(ValueError, match="not a user"):
         unseen_items_for(ratings_of(spark, [(1, 1, 5.0)]), user=777)
