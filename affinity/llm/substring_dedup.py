@@ -108,7 +108,8 @@ class _Graph:
 def _steps(rows: DataFrame, graph: _Graph) -> DataFrame:
     """The occurrences of all edges that may be repeated: `kmers` k-mers from node `head` to node `tail`."""
     anchors_of = per_text(graph.anchors, "array<struct<fingerprint: bigint, label: bigint>>")
-    anchors = rows.select(*KEY, F.inline(anchors_of(F.col("text"))))
+    listed = checkpoint(rows.select(*KEY, anchors_of(F.col("text")).alias("anchors")))
+    anchors = listed.select(*KEY, F.inline("anchors"))
     shared = (
         anchors.groupBy("fingerprint")
         .agg((F.min("doc") < F.max("doc")).alias("shared"), (F.min("label") < F.max("label")).alias("forks"))
