@@ -1,10 +1,12 @@
 """Finding benchmark passages in training documents, with an FM-index per shard of the corpus.
 
 Each task indexes its documents shard by shard and searches the benchmark's windows backwards in them.
-The corpus is never shuffled, so no document or passage can be hot.
+The search shuffles nothing, so no document or passage can be hot. A large benchmark is searched part by part,
+and only the hits are stored between the passes.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,16 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.arrays import lengths, values
-from affinity.lineage import checkpoint
+from affinity.lineage import checkpoint, checkpoint_measured
 from affinity.llm.documents import by_row, per_text, structs, whole_row, whole_text
 from affinity.llm.fm_index import FMIndex
 from affinity.llm.spans import bounds_of, cut_out, flat_spans, merge_spans, owners, unfold
 from affinity.llm.words import ALPHANUMERIC, Words, distinct_pairs, places_in
 from affinity.operators.numbering import running_total
+from affinity.operators.skew import lookup, sized
 
 SHARD_BYTES = 1 << 21
 PART_BYTES = 1 << 22
 HITS = "array<struct<start: bigint, end: bigint, start_byte: bigint, end_byte: bigint>>"
+FINDINGS = {"spans": HITS, "item_ids": "array<string>"}
 # The symbol between two documents of a shard; words are numbered after it.
 SEPARATOR = 1
 
@@ -37,8 +41,8 @@ def find_contamination(
     a null id reads as the empty string. Odd documents are treated as :mod:`affinity.llm` says.
 
     Returns per row `doc_id`, `n_words`, `spans` (merged hits, in words and in bytes) and `item_ids` (sorted
-    strings). At most `part_bytes` of the benchmark, plus one item, are broadcast at a time; a larger benchmark
-    takes one pass per part.
+    strings). A broadcast holds at most `part_bytes` of the benchmark, plus one item; a larger benchmark takes one
+    pass per part, with the same result.
     """
     found = _search(docs, benchmark, window, part_bytes)
     return found.select(F.col("row.doc_id").cast("long").alias("doc_id"), "n_words", "spans", "item_ids")
@@ -60,17 +64,39 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int) -> DataFrame:
-    if window < 1:
-        raise ValueError("window must be positive")
-    nothing = F.array().cast(HITS).alias("spans"), F.array().cast("array<string>").alias("item_ids")
-    rows = docs.select(whole_row(), *nothing)
-    for number, items in enumerate(_parts(benchmark, part_bytes)):
-        if number:
-            rows = checkpoint(rows)
-        phrases = docs.sparkSession.sparkContext.broadcast(_Phrases(items, window))
-        item_ids = F.array_sort(F.array_union("item_ids", "found.item_ids")).alias("item_ids")
-        rows = rows.withColumn("found", _hits(phrases)).select("row", "found.n_words", "found.spans", item_ids)
-    return rows
+    if window < 1 or part_bytes < 1:
+        raise ValueError("window and part_bytes must be positive")
+    share = docs.sparkSession.sparkContext.broadcast
+    parts = (share(_Phrases(items, window)) for items in _parts(benchmark, part_bytes))
+    # One part is held back for the pass that returns the rows and merges the other parts' hits into its own.
+    held_back = next(parts)
+    rows = docs.select(whole_row(), *(F.array().cast(kind).alias(name) for name, kind in FINDINGS.items()))
+    if hits := [_stored_hits(rows, phrases) for phrases in parts]:
+        rows = _with_hits(rows, reduce(DataFrame.union, hits))
+    item_ids = F.array_sort(F.array_union("item_ids", "found.item_ids")).alias("item_ids")
+    return rows.withColumn("found", _hits(held_back)).select("row", "found.n_words", "found.spans", item_ids)
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(whole_text("row.text"), 256)).alias("digest")
+
+
+def _stored_hits(rows: DataFrame, phrases: Broadcast) -> DataFrame:
+    """The findings of one part for the texts that it hits, by their `digest`. The part is released afterwards."""
+    hit = rows.select("row", _hits(phrases).alias("found")).where("size(found.spans) > 0")
+    stored = checkpoint(hit.select(_digest(), *(f"found.{name}" for name in FINDINGS)))
+    phrases.destroy()
+    return stored
+
+
+def _with_hits(rows: DataFrame, hits: DataFrame) -> DataFrame:
+    """Give each row all findings stored for its text. Copies have equal findings, so a text has one set per part."""
+    by_text, found = checkpoint_measured(
+        hits.groupBy("digest").agg(*(F.flatten(F.collect_set(name)).alias(name) for name in FINDINGS)),
+        values="sum(12 + 6 * size(spans) + 2 * size(item_ids) + octet_length(array_join(item_ids, '')) DIV 8)",
+    )
+    joined = lookup(rows.select("row", _digest()), sized(by_text, found["values"] or 0), "digest", "left")
+    return joined.select("row", *(F.coalesce(name, F.array()).alias(name) for name in FINDINGS))
 
 
 def _hits(phrases: Broadcast) -> Column:

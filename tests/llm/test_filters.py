@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from affinity.llm import queries
+from affinity.llm import decontamination, queries
 from affinity.llm.binomial import at_most
 from affinity.llm.decontamination import cut_contamination, find_contamination
 from affinity.llm.licenses import scan_licenses
@@ -13,11 +13,11 @@ from affinity.llm.sanitisation import Policy, find_personal_data
 from affinity.llm.toxicity import score_toxicity
 from affinity.sources.tables import small_table
 from tests.llm import brute_force
-from tests.llm.support import documents, edited, prose, write_corpus
+from tests.llm.support import ODD_DOCS, documents, edited, prose, write_corpus
 from tests.support import bag, table_rows
 
 
-def test_a_benchmark_searched_in_parts_gives_the_same_merged_spans(spark):
+def test_a_benchmark_searched_in_parts_gives_the_same_merged_spans(spark, both_plans):
     words = prose(1, 60).split()
     items = [(number, " ".join(words[number * 8 : number * 8 + 12])) for number in (0, 1, 2, 5)]
     benchmark = small_table(spark, items, "item_id bigint, text string")
@@ -31,6 +31,21 @@ def test_a_benchmark_searched_in_parts_gives_the_same_merged_spans(spark):
     ]
 
 
+def test_passes_over_benchmark_parts_store_only_hits_and_keep_odd_rows(spark, monkeypatch):
+    stored, checkpoint = [], decontamination.checkpoint
+
+    def recording(rows):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "checkpoint", recording)
+    benchmark = small_table(spark, [(seed, prose(seed, 30)) for seed in (1, 2, 4)], "item_id bigint, text string")
+    docs = documents(spark, ODD_DOCS + [(number, prose(number, 20)) for number in range(10, 60)]).coalesce(2)
+    found = find_contamination(docs, benchmark, part_bytes=150)
+    assert bag(found) == bag(find_contamination(docs, benchmark))
+    assert len(stored) > 2 and max(rows.count() for rows in stored) <= found.where("size(spans) > 0").count() == 6
+
+
 def test_contaminated_spans_are_cut_out_of_the_text(spark):
     benchmark = small_table(spark, [(1, "what is two plus two")], "item_id bigint, text string")
     docs = documents(spark, [(1, "Été: What is TWO, plus two? Four."), (2, None)])
