@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from affinity.sources.tables import small_table, table_path
@@ -73,6 +74,20 @@ def write_corpus(folder: Path, **tables: Sequence[tuple]) -> str:
     return str(folder)
 
 
+def failing_once(rows: DataFrame, witness: Path) -> DataFrame:
+    """The same rows, but every task that reads them fails at their end in its first attempt, and touches `witness`."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            witness.touch()
+            raise RuntimeError("a failure made up for the test")
+
+    # Arrow functions can't take a column with a dot in its name.
+    plain = rows.toDF(*(f"column_{number}" for number in range(len(rows.columns))))
+    return plain.mapInArrow(pass_on, plain.schema).toDF(*rows.columns)
+
+
 def assert_starts_with(found: DataFrame, expected: Sequence[tuple]) -> None:
     """The leading columns of `found` hold exactly the expected rows."""
     width = len(expected[0]) if expected else len(found.columns)

@@ -1,4 +1,7 @@
-"""Every query against its brute-force version: on generated documents together with odd ones, and on no rows."""
+"""Every query against its brute-force version: on generated documents together with odd ones, and on no rows.
+
+The texts and addresses written here are made up.
+"""
 
 from collections import defaultdict
 
@@ -8,7 +11,7 @@ from tokenizers import Tokenizer
 from affinity.llm import queries
 from affinity.llm.tokenizing import default_tokenizer
 from tests.llm import brute_force
-from tests.llm.support import ODD_DOCS, assert_starts_with, prose, write_corpus
+from tests.llm.support import ODD_DOCS, assert_starts_with, failing_once, prose, write_corpus
 from tests.support import table_rows
 
 ODD_ITEMS = [(900, "ONE!"), (900, prose(2, 12)), (1000, prose(2, 70)), (None, "b a b"), (901, None), (902, "?")]
@@ -43,6 +46,23 @@ def test_a_query_equals_its_brute_force_version(spark, corpus, query, plain):
     assert_starts_with(query(spark, folder), plain(tables["documents"]))
 
 
+@pytest.mark.parametrize(
+    ("query", "plain"),
+    [
+        (queries.suffix_dedup, brute_force.suffix_dedup),
+        (queries.substring_dedup, brute_force.substring_dedup),
+        (queries.near_dedup, brute_force.near_duplicates),
+        (queries.personal_data, brute_force.identifier_counts),
+    ],
+)
+def test_retried_tasks_give_the_same_rows(spark, tmp_path, monkeypatch, query, plain):
+    read, witness = queries.read_table, tmp_path / "failed"
+    monkeypatch.setattr(queries, "read_table", lambda *table: failing_once(read(*table), witness))
+    docs = [(number, f"{prose(number % 5, 80)} u{number % 2}@mail.example {prose(number, 3)}") for number in range(20)]
+    assert_starts_with(query(spark, write_corpus(tmp_path, documents=docs)), plain(docs))
+    assert witness.exists()
+
+
 def test_decontamination_equals_its_brute_force_version(spark, corpus):
     folder, tables = corpus
     expected = brute_force.decontamination(tables["documents"], tables["benchmark"])
