@@ -5,14 +5,17 @@ treats nulls, empty texts, ties, repeated rows and extra columns as its operator
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from affinity.llm.decontamination import drop_contaminated
 from affinity.llm.minhash import MinHash
 from affinity.llm.near_dedup import drop_near_duplicates
+from affinity.llm.packing import assemble_sequences, pack_pieces
 from affinity.llm.queries import packing_plan, read_table, toxicity_model
 from affinity.llm.sanitisation import sanitise
+from affinity.llm.tokenizing import token_pieces
 from affinity.llm.toxicity import drop_toxic
 from affinity.session import build_session, new_folder
 from affinity.sources.tables import store_and_report
@@ -54,8 +57,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet in a new shared folder."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Clean the documents as :func:`run` does, and return packed sequences with their token ids instead of a plan."""
+    return assemble_sequences(pack_pieces(token_pieces(_apply(spark, sf_dir, STAGES[:-1]))))
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable[..., DataFrame]]]) -> DataFrame:
     docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = store_and_report(stage(spark, docs, sf_dir), f"{folder}/{name}", name)
     return docs
 
@@ -64,8 +76,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new Parquet folder for the packing plan")
+    parser.add_argument("--sequences", action="store_true", help="write the sequences' token ids instead of the plan")
     options = parser.parse_args()
-    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
+    job = training_sequences if options.sequences else run
+    job(build_session("corpus pipeline"), options.data).write.parquet(options.output)
 
 
 if __name__ == "__main__":
