@@ -2,8 +2,12 @@
 
 from collections import Counter
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from affinity.llm.queries import read_table
+from affinity.llm.tokenizing import default_tokenizer
 from tests.llm.support import ODD_DOCS, edited, prose, write_corpus
 from tests.support import bag
 
@@ -31,5 +35,21 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest_alone(spark, tmp_p
     assert bag(packed.where("piece = 0").select("doc_id")) == Counter(row[:1] for row in states[-1].elements())
 
 
+def test_the_command_writes_sequences_that_decode_to_the_cleaned_texts(spark, tmp_path, monkeypatch):
+    docs = [(1, prose(1, 200)), (2, prose(1, 200)), (3, "mail me at me@mail.example"), (4, None), (5, prose(5, 300))]
+    output = str(tmp_path / "sequences")
+    monkeypatch.setattr("sys.argv", ["pipeline", write_corpus(tmp_path, documents=docs), output, "--sequences"])
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
+    corpus_pipeline.main()
+
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    texts = [
+        (doc_id, tokenizer.decode(ids[:-1].tolist()))
+        for row in spark.read.parquet(output).collect()
+        for doc_id, ids in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), np.cumsum(row.lengths)))
+    ]
+    assert sorted(texts) == [docs[0], (3, "mail me at [EMAIL]"), (4, ""), docs[4]]
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
