@@ -103,7 +103,13 @@ def rank_products(
 
 
 def hybrid_experiment(
-    spark: SparkSession, raw: str, base: str, k: int = LIST_LENGTH, test_share: float = 0.2, seed: int = SEED
+    spark: SparkSession,
+    raw: str,
+    base: str,
+    k: int = LIST_LENGTH,
+    test_share: float = 0.2,
+    seed: int = SEED,
+    restart: float = RESTART,
 ) -> DataFrame:
     """From raw files to each user's PageRank list, its hybrid order and their metrics."""
     stages = Stages(spark, base)
@@ -113,7 +119,7 @@ def hybrid_experiment(
     graph = _graph_stages(stages, "train", train, offset)
     _graph_stages(stages, "test", test, offset)
 
-    by_graph = _pagerank_stage(stages, "train", graph, offset, train, test, k)
+    by_graph = _pagerank_stage(stages, "train", graph, offset, train, test, k, restart)
     blended = stages.run("hybrid_lists", lambda: hybrid_lists(by_graph, train, k), ["pagerank_lists"])
     report_metrics({"pagerank": by_graph, "hybrid": blended}, test, k)
     return _user_outcomes(encoded, test, ppr_items=by_graph, hybrid_items=blended)
@@ -149,6 +155,7 @@ def split_first_experiment(
     core_rounds: int | None = 10,
     test_share: float = 0.2,
     seed: int = SEED,
+    restart: float = RESTART,
 ) -> DataFrame:
     """Split before thinning, so that the core filter can't make the test set easier; then PageRank."""
     stages = Stages(spark, base)
@@ -161,7 +168,7 @@ def split_first_experiment(
     offset = item_offset(encoded)
     graph = _graph_stages(stages, "train_core", core, offset)
 
-    lists = _pagerank_stage(stages, "train_core", graph, offset, train, test, k)
+    lists = _pagerank_stage(stages, "train_core", graph, offset, train, test, k, restart)
     export_json(lists, stages.folder("recommendations"), LIST_ORDER)
     report_metrics({"pagerank": lists}, test, k)
     outcomes = _user_outcomes(encoded, test, ppr_items=lists).join(core.groupBy("user_id").count(), "user_id", "left")
@@ -201,12 +208,13 @@ def _graph_stages(stages: Stages, name: str, ratings: DataFrame, offset: int) ->
 
 
 def _pagerank_stage(
-    stages: Stages, name: str, graph: Graph, offset: int, train: DataFrame, test: DataFrame, k: int
+    stages: Stages, name: str, graph: Graph, offset: int, train: DataFrame, test: DataFrame, k: int, restart: float
 ) -> DataFrame:
     def build() -> DataFrame:
-        return pagerank_lists(user_pagerank(graph.edges, test, offset).after(kind="item"), offset, train, k)
+        scores = user_pagerank(graph.edges, test, offset, restart=restart).after(kind="item")
+        return pagerank_lists(scores, offset, train, k)
 
-    lists = stages.run("pagerank_lists", build, [f"graph/{name}/edges", "test"], k=k)
+    lists = stages.run("pagerank_lists", build, [f"graph/{name}/edges", "test"], k=k, restart=restart)
     report_rows("overlap", overlap_check(lists, test))
     return lists
 

@@ -84,6 +84,16 @@ def test_hybrid_experiment(spark, folders, tmp_path, reports, data):
     assert written(reports) == first_run
 
 
+def test_another_restart_share_rebuilds_only_the_lists(spark, folders, tmp_path, reports):
+    raw, totals, stages = unpack_raw_files(spark, folders["awkward"]), [], []
+    for restart in (0.15, 0.6):
+        experiments.hybrid_experiment(spark, raw, str(tmp_path), restart=restart)
+        totals.append(sum(pq.read_table(tmp_path / "pagerank_lists")["score"].to_pylist()))
+        stages.append(written(reports))
+    assert stages[1] == [*stages[0], "pagerank_lists", "hybrid_lists"]
+    assert 0 < totals[1] < totals[0] / 2
+
+
 @pytest.mark.parametrize("data", ["medium", "awkward"])
 def test_embedding_experiment(spark, folders, tmp_path, data):
     users = experiments.embedding_experiment(spark, unpack_raw_files(spark, folders[data]), str(tmp_path)).collect()
