@@ -39,7 +39,7 @@ COUNTED_BYTES = 1 << 22
 class Policy:
     """When a term counts as revealing, and what becomes of it.
 
-    A term within `reach` words of an entity is generalised from a disclosure of `generalise_at`, and removed
+    A term seen within `reach` words of an entity is generalised from a disclosure of `generalise_at`, and removed
     from `remove_at`. The pair must have been seen in `min_contexts` different wordings, so that neither chance
     nor copies convict a term. It is generalised to its entry in `broader` (lower case), or else to its shape.
     """
@@ -106,7 +106,7 @@ def _revealing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
     scored = lookup(lookup(pairs, entities, "entity"), terms, "term").withColumn("level", level)
     risky = scored.where(F.col("level") >= min(policy.generalise_at, policy.remove_at))
     return (
-        lookup(mentions, risky, ["entity", "term"])
+        lookup(mentions.where(F.col("term") == ITSELF).select("content", "entity"), risky, "entity")
         .groupBy("content")
         .agg(F.sort_array(F.collect_set(F.struct("level", "term")), asc=False).alias("terms"))
     )

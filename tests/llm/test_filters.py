@@ -135,3 +135,15 @@ def test_terms_that_give_an_identifier_away_are_generalised_or_removed(spark):
     assert found[220].text == "Copied Flimsworth [CARD] and [PHONE]"
     assert [span.kind for span in found[220].spans] == ["ip", "card", "phone"]
     assert all(found[doc_id][1:] == ([], text) for doc_id, text in docs if doc_id // 10 not in (20, 22))
+
+
+def test_a_revealing_term_is_removed_however_far_it_stands_from_the_identifier(spark):
+    # The surname and the addresses are made up for the test.
+    docs = [(number, prose(number, 30)) for number in range(1000)]
+    docs += [(1000 + n, f"{prose(n, 9)} Quorblat q@mail.example") for n in range(10)]
+    docs += [(2000, f"Quorblat, {prose(20, 30)} q@mail.example"), (2001, f"{prose(21, 30)} q@mail.example")]
+    found = {row.doc_id: row for row in find_personal_data(documents(spark, docs)).collect()}
+
+    assert found[2000].text == f"[REMOVED], {prose(20, 30)} [EMAIL]"
+    assert found[2000].spans[1:] == [("removed", 0, 8)]
+    assert found[2001].text == f"{prose(21, 30)} [EMAIL]"
