@@ -1,6 +1,6 @@
 """Removal of personal data, and of the terms that give it away (after Sánchez and Batet's C-sanitisation).
 
-Identifiers are the protected entities. Masking one is no use if a word beside it, such as a surname, is found
+Identifiers are the protected entities. Masking one is no use if a word in the same text, such as a surname, is found
 with that entity and hardly anywhere else. Over the whole corpus, with probabilities counted in documents,
 
     disclosure(entity, term) = PMI(entity, term) / information content of the entity
@@ -17,21 +17,19 @@ import xxhash
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from affinity.functions.arrays import lengths, values
-from affinity.lineage import checkpoint, checkpoint_counted, checkpoint_measured
-from affinity.llm.documents import blocks, by_row, per_text, structs, whole_row, whole_text
+from affinity.functions.arrays import lengths, run_starts, values
+from affinity.lineage import checkpoint, checkpoint_measured
+from affinity.llm.documents import BLOCK_BYTES, blocks, by_row, per_text, structs, whole_row, whole_text
 from affinity.llm.fingerprints import scramble
 from affinity.llm.identifiers import KINDS, find_identifiers
-from affinity.llm.spans import owners, unfold
+from affinity.llm.spans import bounds_of, owners, unfold
 from affinity.llm.words import ALPHANUMERIC, Words, distinct_pairs, places_in
 from affinity.operators.skew import lookup, sized
 
 SPAN_KINDS = (*KINDS, "generalised", "removed")
 GENERALISED, REMOVED = len(KINDS), len(KINDS) + 1
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
-MENTIONS = "array<struct<entity: bigint, term: bigint, context: bigint>>"
-# The term under which an entity's own documents are counted.
-ITSELF = 0
+COOCCURRENCES = "content bigint, entity bigint, term bigint, context bigint"
 COUNTED_BYTES = 1 << 22
 
 
@@ -39,9 +37,12 @@ COUNTED_BYTES = 1 << 22
 class Policy:
     """When a term counts as revealing, and what becomes of it.
 
-    A term seen within `reach` words of an entity is generalised from a disclosure of `generalise_at`, and removed
-    from `remove_at`. The pair must have been seen in `min_contexts` different wordings, so that neither chance
-    nor copies convict a term. It is generalised to its entry in `broader` (lower case), or else to its shape.
+    A term anywhere in a text with an entity is generalised from a disclosure of `generalise_at`, and removed
+    from `remove_at`. It is generalised to its entry in `broader` (lower case), or else to its shape.
+
+    The pair must have been seen in `min_contexts` different wordings, so that neither chance nor copies convict a
+    term. A wording is the words within `reach` of the entity. For a term farther off, it goes on to `reach` words
+    beyond that term.
     """
 
     reach: int = 8
@@ -84,34 +85,49 @@ def _sanitised(docs: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _revealing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Per `content`, the `terms` that disclose too much about one of its entities."""
+    """Per `content`, its `terms` that disclose too much about one of its entities."""
     corpus = Observation()
-    mentions_of = per_text(lambda block: _mentions(block, policy.reach), MENTIONS)
+    entities_of = per_text(_entities, "array<bigint>")
     counted = texts.observe(corpus, F.count("*").alias("size"))
-    mentions = checkpoint(counted.select("content", F.inline(mentions_of(F.col("text")))))
+    mentions = checkpoint(counted.select("content", F.explode(entities_of(F.col("text"))).alias("entity")))
 
-    entities = mentions.where(F.col("term") == ITSELF).groupBy("entity").agg(F.count("*").alias("with_entity"))
-    pairs, pair_count = checkpoint_counted(
-        mentions.where(F.col("term") != ITSELF)
+    # A text gives a pair one wording, so an entity in fewer different texts can't convict any term.
+    entities = checkpoint(
+        mentions.groupBy("entity")
+        .agg(F.count("*").alias("with_entity"), F.count_distinct("content").alias("contents"))
+        .where(F.col("contents") >= policy.min_contexts)
+    )
+    pairs = (
+        _cooccurrences(texts, mentions, entities, policy.reach)
         .groupBy("entity", "term")
         .agg(F.count("*").alias("together"), F.count_distinct("context").alias("contexts"))
         .where(F.col("contexts") >= policy.min_contexts)
     )
     counts = texts.select("text").mapInArrow(_term_counts, "term bigint, documents bigint")
-    wanted = lookup(counts, sized(pairs.select("term").distinct(), 4 * pair_count), "term", "left_semi")
-    terms = wanted.groupBy("term").agg(F.sum("documents").alias("with_term"))
+    terms = counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
 
     information = F.log(corpus.get["size"] / F.col("with_entity"))
     level = F.try_divide(information + F.log(F.col("together") / F.col("with_term")), information)
     scored = lookup(lookup(pairs, entities, "entity"), terms, "term").withColumn("level", level)
-    risky = scored.where(F.col("level") >= min(policy.generalise_at, policy.remove_at))
+    risky = checkpoint(scored.where(F.col("level") >= min(policy.generalise_at, policy.remove_at)))
+    # Joining by entity alone would hand all terms of a common entity to each of its texts.
     return (
-        lookup(mentions.where(F.col("term") == ITSELF).select("content", "entity"), risky, "entity")
+        lookup(_cooccurrences(texts, mentions, risky, policy.reach), risky, ["entity", "term"])
         .groupBy("content")
         .agg(F.sort_array(F.collect_set(F.struct("level", "term")), asc=False).alias("terms"))
     )
 
 
+def _cooccurrences(texts: DataFrame, mentions: DataFrame, chosen: DataFrame, reach: int) -> DataFrame:
+    """Per row of `texts`, each of its `chosen` entities once with each of its terms, and the `context` of the two."""
+    held = lookup(mentions, chosen.select("entity").distinct(), "entity", "left_semi")
+    held = held.groupBy("content").agg(F.collect_set("entity").alias("entities"))
+    held, found = checkpoint_measured(held, values="sum(size(entities) + 8)")
+    holders = lookup(texts, sized(held, found["values"] or 0), "content")
+    holders = holders.withColumn("text", F.col("text").cast("binary"))
+    return holders.mapInArrow(lambda batches: _pair_up(batches, reach), COOCCURRENCES)
+
+
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each block of texts, in how many of them each term occurs."""
     for batch in batches:
@@ -127,7 +143,7 @@ class _Found:
     def __init__(self, texts: pa.Array):
         self.texts = texts.to_pylist()
         found = [
-            (row, kind, start, end, xxhash.xxh3_64_intdigest(value, kind) >> 1)
+            (row, kind, start, end, _entity(kind, value))
             for row, text in enumerate(self.texts)
             for kind, start, end, value in find_identifiers(text)
         ]
@@ -142,20 +158,49 @@ class _Found:
         self.outside[unfold(self.first_words, self.end_words - self.first_words)] = False
 
 
-def _mentions(texts: pa.Array, reach: int) -> pa.Array:
-    """Per text, each entity once with each term near it, and a hash of the wording around that mention."""
-    found = _Found(texts)
-    firsts = np.maximum(found.first_words - reach, found.words.bounds[found.rows])
-    sizes = np.minimum(found.end_words + reach, found.words.bounds[found.rows + 1]) - firsts
-    near = unfold(firsts, sizes)
-    mentions, terms = owners(sizes)[found.outside[near]], found.terms[near[found.outside[near]]]
-    contexts = np.zeros(len(sizes), np.int64)
-    np.add.at(contexts, mentions, terms)
-
-    mentions, terms = np.append(mentions, np.arange(len(sizes))), np.append(terms, np.full(len(sizes), ITSELF))
-    triples = np.stack([found.holders[found.rows[mentions]], found.entities[mentions], terms])
-    (rows, entities, terms), first = np.unique(triples, axis=1, return_index=True)
-    return by_row(rows, structs(entity=entities, term=terms, context=contexts[mentions[first]]), len(texts))
+def _entities(texts: pa.Array) -> pa.Array:
+    """Per text, each of its entities once."""
+    found = ({_entity(kind, value) for kind, _, _, value in find_identifiers(text)} for text in texts.to_pylist())
+    return pa.array([sorted(own) for own in found], pa.list_(pa.int64()))
+
+
+def _entity(kind: int, value: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(value, kind) >> 1
+
+
+def _pair_up(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
+    """The rows of :func:`_cooccurrences`, for one entity of one text at a time."""
+    for batch in batches:
+        for block in (batch[rows] for rows in blocks(batch["text"], BLOCK_BYTES)):
+            found = _Found(block["text"])
+            for row, holder in enumerate(block.select(["content", "entities"]).take(found.holders).to_pylist()):
+                for entity, terms, contexts in _wordings(found, row, holder["entities"], reach):
+                    contents, entities = (np.full(len(terms), key, np.int64) for key in (holder["content"], entity))
+                    yield pa.record_batch({"content": contents, "entity": entities, "term": terms, "context": contexts})
+
+
+def _wordings(found: _Found, row: int, entities: list[int], reach: int) -> Iterator[tuple[int, np.ndarray, pa.Array]]:
+    """For each of the `entities` of one holder, all its distinct terms and a hash of the wording of each pair.
+
+    A term's first place within `reach` of the entity counts, or else its first place at all. A term that stands only
+    inside identifiers is in the text, as it is for :func:`_term_counts`, but has no wording.
+    """
+    first, end = found.words.bounds[row : row + 2]
+    terms, outside, size = found.terms[first:end], found.outside[first:end], end - first
+    places, order, sums = np.arange(size), np.argsort(terms), bounds_of(terms * outside)
+    runs = run_starts(terms[order])
+    own = np.arange(*np.searchsorted(found.rows, [row, row + 1]))
+    for entity in entities:
+        mentions = own[found.entities[own] == entity]
+        starts, ends = found.first_words[mentions] - first - reach, found.end_words[mentions] - first + reach
+        # Each place goes with the first mention whose reach doesn't end before it, or else with the last.
+        mention = np.searchsorted(ends[:-1], places, "right")
+        before, after = places < starts[mention], places >= ends[mention]
+        starts = np.where(before, places - reach, starts[mention]).clip(0, size)
+        ends = np.where(after, places + 1 + reach, ends[mention]).clip(0, size)
+        preference = np.where(outside, before | after, 2)
+        best = np.minimum.reduceat((preference * size + places)[order], runs) % size
+        yield entity, terms[best], pa.array(sums[ends[best]] - sums[starts[best]], mask=~outside[best])
 
 
 def _rewrite(texts: pa.Array, revealing: pa.Array, policy: Policy) -> pa.Array:
