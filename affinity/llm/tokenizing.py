@@ -3,7 +3,6 @@
 import json
 import os
 import re
-from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -16,23 +15,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from affinity.functions.arrays import lengths, values
+from affinity.functions.arrays import lengths, lists, values
 from affinity.llm.documents import by_row, byte_strings, per_text, structs, text_bytes, whole_text
 from affinity.llm.spans import bounds_of, owners, unfold
 from affinity.llm.words import places_in
 
 PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
 TOKENIZED_BYTES = 1 << 22
-# A task forgets the words it has tokenized once they take this much memory.
-MEMORY_BYTES = 1 << 25
+ID_LISTS = pa.list_(pa.uint32())
+# Every block hashes the remembered words anew, so only the most used are worth it. Uses fade from block to block.
+REMEMBERED_WORDS = 1 << 17
+REMEMBERED_WORD_BYTES = 48
+FADING = 0.9
 
 # How the byte-level pre-tokenizer splits a text, and the options that would make its merging differ.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BPE_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+# Looking ahead is slow, and only matters in words that may hold a run of white space.
+SINGLE_SPACE_SPLIT = BYTE_LEVEL_SPLIT.replace(r"|\s+(?!\S)", "")
+SPACE_RUN = r"[\x{0}-\x{20}\x{85}\x{A0}\x{2000}-\x{200A}\x{2028}-\x{202F}\x{205F}]{2}"
 SPECIAL = re.compile(r"<\S+")
 # Words left to the tokenizer itself: possible special tokens, characters whose class may depend on the
 # version of Unicode, and very long ones.
 UNUSUAL = r"(?s)<|[^\x{0}-\x{4FF}\x{2000}-\x{206F}]|^.{200}"
+SEPARATOR = "<"
 
 
 def default_tokenizer() -> str:
@@ -94,16 +100,14 @@ def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
 class _Encoder:
     """A tokenizer inside a task.
 
-    With merge `ranks`, each distinct word is encoded once, and common scripts by tiktoken's faster merging.
-    Neither changes the ids.
+    With merge `ranks`, each distinct word of a block is encoded once, and common scripts by tiktoken's faster
+    merging, all in one call. Neither changes the ids, and a block costs the same however many came before it.
     """
 
     def __init__(self, definition: Broadcast, ranks: Broadcast):
         self._definition, self._ranks = definition, ranks
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        self._known, self._ids = pa.array([], pa.binary()), pa.array([], ID_LISTS)
+        self._uses = np.zeros(0)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -113,16 +117,13 @@ class _Encoder:
         return tokenizer
 
     @cached_property
-    def _merger(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("own", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks.value, special_tokens={})
-
-    def _spell(self, words: pa.StringArray) -> Iterator[list[int]]:
-        unusual = pc.or_(pc.match_substring_regex(words, UNUSUAL), not self._ranks.value)
-        for word, exact in zip(np.asarray(words), np.asarray(unusual).tolist()):
-            if exact:
-                yield self._tokenizer.encode(word, add_special_tokens=False).ids
-            else:
-                yield self._merger.encode_ordinary(word)
+    def _mergers(self) -> list[tiktoken.Encoding]:
+        """One for the words without a run of white space, and one for those with."""
+        ranks = self._ranks.value
+        return [
+            tiktoken.Encoding("own", pat_str=split, mergeable_ranks=ranks, special_tokens={SEPARATOR: len(ranks)})
+            for split in (SINGLE_SPACE_SPLIT, BYTE_LEVEL_SPLIT)
+        ]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
@@ -131,18 +132,46 @@ class _Encoder:
         cuts[bounds] = True
         edges = np.flatnonzero(cuts)
         words = byte_strings(content, edges).dictionary_encode()
-        ids = self._look_up(words.dictionary).take(words.indices)
+        ids = self._look_up(words.dictionary, np.bincount(words.indices)).take(words.indices)
         return values(ids), bounds_of(lengths(ids))[np.searchsorted(edges, bounds)]
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        if self._known.nbytes + self._ids.nbytes > MEMORY_BYTES:
-            self._forget()
+    def _look_up(self, words: pa.Array, counts: np.ndarray) -> pa.Array:
+        """The ids of a block's distinct words. Those most used of late are remembered for the next block."""
         places = places_in(words, self._known)
         new = words.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
-        ids = pa.array(self._spell(new.cast(pa.string())), self._ids.type)
-        self._known, self._ids = pa.concat_arrays([self._known, new]), pa.concat_arrays([self._ids, ids])
-        return self._ids.take(places)
+        ids = pa.concat_arrays([self._ids, self._spell(new.cast(pa.string()))])
+        known, uses = pa.concat_arrays([self._known, new]), np.append(self._uses * FADING, np.zeros(len(new)))
+        uses[places] += counts
+        kept = np.flatnonzero(np.asarray(pc.binary_length(known)) <= REMEMBERED_WORD_BYTES)
+        if len(kept) > REMEMBERED_WORDS:
+            kept = np.sort(kept[np.argpartition(-uses[kept], REMEMBERED_WORDS)[:REMEMBERED_WORDS]])
+        self._known, self._ids, self._uses = known.take(kept), ids.take(kept), uses[kept]
+        return ids.take(places)
+
+    def _spell(self, words: pa.StringArray) -> pa.ListArray:
+        if not self._ranks.value:
+            return self._spell_each(words)
+        unusual, spaced = (np.asarray(pc.match_substring_regex(words, rule)) for rule in (UNUSUAL, SPACE_RUN))
+        groups = [np.flatnonzero(chosen) for chosen in (~unusual & ~spaced, ~unusual & spaced, unusual)]
+        merged = [_merge_all(merger, words.take(group)) for merger, group in zip(self._mergers, groups)]
+        spelled = pa.concat_arrays([*merged, self._spell_each(words.take(groups[-1]))])
+        return spelled.take(np.argsort(np.concatenate(groups), kind="stable"))
+
+    def _spell_each(self, words: pa.StringArray) -> pa.ListArray:
+        encodings = (self._tokenizer.encode(word, add_special_tokens=False) for word in np.asarray(words))
+        return pa.array((encoding.ids for encoding in encodings), ID_LISTS)
+
+
+def _merge_all(merger: tiktoken.Encoding, words: pa.StringArray) -> pa.ListArray:
+    """The ids of each word. No token reaches across the separator, which has the highest id."""
+    if not len(words):
+        return pa.array([], ID_LISTS)
+    content, bounds = text_bytes(words)
+    joined = np.insert(content, bounds[1:], ord(SEPARATOR)).tobytes().decode()
+    ids = merger.encode_to_numpy(joined, allowed_special="all")
+    ends = ids == merger.max_token_value
+    return lists(ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1)
 
 
 def _word_ends(content: np.ndarray) -> np.ndarray:
