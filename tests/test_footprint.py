@@ -59,3 +59,11 @@ def test_pagerank_keeps_only_the_rounds_asked_for(ratings, large_plans, monkeypa
     states = pagerank.after_each([2, 5])
     assert (watch.most, len(watch.on_disk())) == (3, 2)
     assert [state.count() for state in states.values()] == [63, 63]
+
+
+def test_a_pagerank_trace_keeps_no_scores(spark, tmp_path, monkeypatch):
+    folder = write_tables(tmp_path, {"interactions": RATINGS, "holdout": RATINGS})
+    watch = Watch(monkeypatch, multi_pagerank)
+    trace = tuning.trace_pagerank(spark, *fold_paths(folder), rounds=3)
+    assert not [rows for rows in watch.on_disk() if "scores" in rows.columns]
+    assert [row.total_score for row in trace.collect()] == pytest.approx([40] * 3)
