@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from affinity.functions import parcels
 from affinity.lineage import checkpoint, release
 from affinity.operators import multi_pagerank, skipgram, walks
 from affinity.operators.graph import ranking_graph
@@ -67,3 +68,27 @@ def test_a_pagerank_trace_keeps_no_scores(spark, tmp_path, monkeypatch):
     trace = tuning.trace_pagerank(spark, *fold_paths(folder), rounds=3)
     assert not [rows for rows in watch.on_disk() if "scores" in rows.columns]
     assert [row.total_score for row in trace.collect()] == pytest.approx([40] * 3)
+
+
+def test_parcels_give_back_their_rows():
+    rows = [(n % 3, value, n) for n, value in enumerate([5, None, 2**63 - 1, 0, -7, 5, 2**40, 5, None])]
+    parts, *columns = map(pa.array, zip(*rows))
+    packed, found = parcels.pack(parts, columns), []
+    for number, part in enumerate(packed["part"].to_pylist()):
+        values, numbers = parcels.unpack(packed.slice(number, 1), 2)
+        found += [(part, *row) for row in zip(parcels.with_nulls(values).to_pylist(), numbers.tolist())]
+    assert sorted(found, key=lambda row: row[2]) == rows
+
+
+def test_walkers_move_in_small_parcels_and_leave_only_their_walks(ratings, large_plans, monkeypatch):
+    watch, sizes = Watch(monkeypatch, walks), []
+
+    def measure_and_release(*finished):
+        steps = [rows for rows in finished if "parcel" in rows.columns]
+        sizes.extend(rows.selectExpr("sum(length(parcel))").first()[0] for rows in steps)
+        release(*finished)
+
+    monkeypatch.setattr(walks, "release", measure_and_release)
+    drawn = walks.random_walks(ratings, 40, walks_per_vertex=100, length=4)
+    assert len(sizes) == 3 and max(sizes) < 10 * drawn.count()
+    assert watch.on_disk() == [drawn]
