@@ -107,3 +107,10 @@ def test_training_in_waves_gives_the_same_vectors_and_keeps_one_model(ratings, m
     watch = Watch(monkeypatch, skipgram)
     np.testing.assert_allclose(learn(), at_once, atol=1e-4)
     assert (len(watch.saved), watch.most, len(watch.on_disk())) == (1 + 2 * 3, 3, 1)
+
+
+def test_walks_are_removed_once_the_vectors_are_learned(ratings, large_plans, monkeypatch):
+    watch = Watch(monkeypatch, walks)
+    vectors = walk_embeddings(ratings, Walks(per_vertex=2, length=3), skipgram.SkipGram(4, 2, steps=1))
+    assert not watch.on_disk()
+    assert vectors.count() == 63
