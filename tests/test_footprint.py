@@ -114,3 +114,17 @@ def test_walks_are_removed_once_the_vectors_are_learned(ratings, large_plans, mo
     vectors = walk_embeddings(ratings, Walks(per_vertex=2, length=3), skipgram.SkipGram(4, 2, steps=1))
     assert not watch.on_disk()
     assert vectors.count() == 63
+
+
+def test_tuning_holds_one_corpus_of_walks_at_a_time(spark, tmp_path, large_plans, monkeypatch):
+    folder = write_tables(tmp_path, {"interactions": RATINGS[:120], "holdout": RATINGS[120:]})
+    watch, held = Watch(monkeypatch, walks), []
+
+    def train(corpus, settings):
+        held.append(watch.on_disk() == [corpus])
+        return spark.range(63).selectExpr("id AS vertex_id", "array(float(id)) AS embedding")
+
+    monkeypatch.setattr(tuning, "train_vectors", train)
+    trials = tuning.tune_embeddings(spark, *fold_paths(folder), [1], [2], [2, 1], [10])
+    assert held == [True] * 3 and not watch.on_disk()
+    assert trials.count() == 3
