@@ -4,7 +4,7 @@ from itertools import count
 import pytest
 
 from affinity.operators.cleaning import complete_ratings
-from affinity.operators.cores import core_rounds, k_core
+from affinity.operators.cores import _h_index, core_numbers, core_rounds, k_core
 from affinity.queries import cores
 from affinity.sources.tables import load_table, small_table
 from tests import brute_force
@@ -65,3 +65,17 @@ def test_the_tuned_job_reports_its_trials_and_rounds(spark, folders, reports):
     assert reports("input")[0]["rows"] == len(table_rows(folders["small"], "reviews"))
     assert [trial["k"] for trial in reports("core trial")] == [2, 3, 4, 5]
     assert reports("core")[0]["rows_after_each_round"][-1] == stored.count()
+
+
+def test_settled_keys_of_a_large_graph_are_not_estimated_again(spark, large_plans, monkeypatch):
+    offered = []
+
+    def counted(offers, kind):
+        offered.append(offers.count())
+        return _h_index(offers, kind)
+
+    monkeypatch.setattr("affinity.operators.cores._h_index", counted)
+    clique = spark.range(100).selectExpr("100 + id DIV 10 AS user_id", "100 + id % 10 AS item_id")
+    numbers = core_numbers(path_of(spark, 10).union(clique))
+    assert bag(numbers.selectExpr("id >= 100", "core_number")) == {(False, 1): 11, (True, 10): 20}
+    assert offered[:2] == [110, 110] and 0 < max(offered[2:]) <= 4
