@@ -1,5 +1,6 @@
 """What long jobs keep on disk and send through shuffles. The ratings and their texts are made up."""
 
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -128,3 +129,32 @@ def test_tuning_holds_one_corpus_of_walks_at_a_time(spark, tmp_path, large_plans
     trials = tuning.tune_embeddings(spark, *fold_paths(folder), [1], [2], [2, 1], [10])
     assert held == [True] * 3 and not watch.on_disk()
     assert trials.count() == 3
+
+
+@pytest.fixture
+def saved_columns(ratings, monkeypatch):
+    """A function that returns the columns of all the test's checkpoints that are still on disk."""
+    saved, save = [], type(ratings).checkpoint
+
+    def save_and_hold(rows):
+        saved.append(save(rows))
+        return saved[-1]
+
+    monkeypatch.setattr(type(ratings), "checkpoint", save_and_hold)
+    return lambda: {name for rows in saved if is_on_disk(rows) for name in rows.columns}
+
+
+def test_a_comparison_trains_vectors_beside_nothing_but_lists(spark, tmp_path, large_plans, saved_columns, monkeypatch):
+    folder = write_tables(tmp_path, {"interactions": RATINGS[:120], "holdout": RATINGS[120:]})
+    held, train_step = set(), skipgram._train_step
+
+    def watched_step(*arguments):
+        held.update(saved_columns())
+        return train_step(*arguments)
+
+    brief = partial(walk_embeddings, walks=Walks(per_vertex=1, length=2), training=skipgram.SkipGram(4, 2, steps=1))
+    monkeypatch.setattr(tuning, "walk_embeddings", brief)
+    monkeypatch.setattr(skipgram, "_train_step", watched_step)
+    assert tuning.compare_recommenders(spark, *fold_paths(folder)).count() == 4
+    assert "embedding" in held and not held & {"walk", "links", "scores", "packed", "features"}
+    assert "embedding" not in saved_columns()
