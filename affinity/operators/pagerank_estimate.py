@@ -8,11 +8,10 @@ no score too low by more than the floor in each round.
 from pyspark.sql import DataFrame
 
 from affinity.functions.expressions import double, named
-from affinity.lineage import checkpoint, checkpoint_measured
+from affinity.lineage import checkpoint_measured
 from affinity.operators.graph import item_offset, ranking_graph
-from affinity.operators.multi_pagerank import MultiPageRank, score_rows
+from affinity.operators.multi_pagerank import MultiPageRank
 from affinity.operators.pagerank import RESTART
-from affinity.operators.ranking import top_lists
 from affinity.reporting import report
 
 
@@ -44,29 +43,38 @@ def estimate_top_items(
     while True:
         floor = error / sum(passed_on[:rounds])
         state = MultiPageRank(backwards, items, offset, k, restart, floor=floor).after(rounds, "user")
-        state, found = checkpoint_measured(
-            state.join(wanted, "vertex_id", "left_semi"),
-            dropped=f"avg({double(on_items)} - aggregate(scores, 0D, (total, x) -> total + x))",
+        # A semi-join would be planned ahead of the cut, and shuffle the whole rows.
+        contenders, found = checkpoint_measured(
+            _best_of_rows(state, 2 * k).join(wanted, "vertex_id"), dropped=f"avg({double(on_items)} - total)"
         )
-        contenders = checkpoint(_best_items(state, offset, 2 * k))
         proven = _proven_share(contenders, k, error)
         report("estimate", floor=floor, error_bound=error, dropped_score=found["dropped"], proven_share=proven)
         if proven >= share:
-            return contenders.where(f"rank_pos <= {k}")
+            return _lists(contenders, offset, k)
         # What may be missed shrinks at least in proportion to the error.
         error *= min(0.5, (1 / share - 1) / (1 / proven - 1))
 
 
-def _best_items(state: DataFrame, offset: int, k: int) -> DataFrame:
-    return top_lists(score_rows(state).selectExpr("vertex_id AS user_id", f"source - {offset}L AS item_id", "score"), k)
+def _best_of_rows(state: DataFrame, k: int) -> DataFrame:
+    """Each row's `total`, and its `k` `best` scores in descending order with their `sources`."""
+    ranked = "sort_array(zip_with(scores, sources, (score, source) -> named_struct('loss', -score, 'source', source)))"
+    total = "aggregate(scores, 0D, (total, x) -> total + x) AS total"
+    cut = state.selectExpr("vertex_id", total, f"slice({ranked}, 1, {k}) AS top")
+    return cut.selectExpr("vertex_id", "total", "top.source AS sources", "transform(top, x -> -x.loss) AS best")
+
+
+def _lists(contenders: DataFrame, offset: int, k: int) -> DataFrame:
+    listed = contenders.selectExpr("vertex_id", f"posexplode(slice(arrays_zip(sources, best), 1, {k})) AS (nth, entry)")
+    return listed.selectExpr(
+        "vertex_id AS user_id", f"entry.sources - {offset}L AS item_id", "entry.best AS score", "nth + 1 AS rank_pos"
+    )
 
 
 def _proven_share(contenders: DataFrame, k: int, error: float) -> float:
     """The mean share in the worst case: listed items are worth no more than estimated, and all others `error` more."""
-    lists = contenders.groupBy("user_id").agg(*named(best="sort_array(collect_list(score), false)"))
     listed, rival = "coalesce(get(best, i), 0)", f"coalesce(get(best, {2 * k - 1} - i), 0) + {double(error)}"
     held, possible = (
         f"aggregate(sequence(0, {k - 1}), 0D, (total, i) -> total + {term})"
         for term in (listed, f"greatest({listed}, {rival})")
     )
-    return lists.selectExpr(f"coalesce(avg({held} / {possible}), 1D)").first()[0]
+    return contenders.selectExpr(f"coalesce(avg({held} / {possible}), 1D)").first()[0]

@@ -1,5 +1,7 @@
 """What is shuffled on the way from scores to lists. The scores and ratings are made up."""
 
+from affinity.lineage import checkpoint_measured
+from affinity.operators import pagerank_estimate
 from affinity.operators.recommenders import pagerank_lists
 from affinity.sources.tables import small_table
 from tests.support import assert_same_rows, executed_plan
@@ -12,3 +14,18 @@ def test_scores_meet_the_seen_pairs_in_ranges_of_users(spark, large_plans):
     assert_same_rows(lists.collect(), [(0, 1, 1.0, 1), (0, 2, 1.0, 2), (1, 19, 20.0, 1), (1, 17, 18.0, 2)])
     plan = executed_plan(lists)
     assert "Join" not in plan and plan.rindex("WindowGroupLimit") < plan.index("rangepartitioning(user_id")
+
+
+def test_estimates_are_cut_to_their_contenders_before_they_are_shuffled(spark, large_plans, monkeypatch):
+    rows, plans = [(user, item, 1.0 + item % 5) for user in range(3) for item in range(12)], []
+
+    def explained(contenders, **aggregates):
+        plans.append(executed_plan(contenders.select("*")))
+        return checkpoint_measured(contenders, **aggregates)
+
+    monkeypatch.setattr(pagerank_estimate, "checkpoint_measured", explained)
+    ratings = small_table(spark, rows, "user_id bigint, item_id bigint, rating double")
+    lists = pagerank_estimate.estimate_top_items(ratings, ratings.where("user_id = 1"), k=3, rounds=1)
+    best = enumerate([(4, 5), (9, 5), (3, 4)], start=1)
+    assert_same_rows(lists.collect(), [(1, item, 0.85 * rating / 33, place) for place, (item, rating) in best])
+    assert plans[-1].index("Exchange") < plans[-1].index("slice(sort_array") < plans[-1].index("MapInArrow")
