@@ -1,7 +1,9 @@
 """What is shuffled on the way from scores to lists. The scores and ratings are made up."""
 
+import pytest
+
 from affinity.lineage import checkpoint_measured
-from affinity.operators import pagerank_estimate
+from affinity.operators import pagerank_estimate, ranking, skew
 from affinity.operators.recommenders import pagerank_lists
 from affinity.sources.tables import small_table
 from tests.support import assert_same_rows, executed_plan
@@ -16,6 +18,23 @@ def test_scores_meet_the_seen_pairs_in_ranges_of_users(spark, large_plans):
     assert "Join" not in plan and plan.rindex("WindowGroupLimit") < plan.index("rangepartitioning(user_id")
 
 
+@pytest.mark.parametrize("bound, is_thinned", [(skew.BROADCAST_VALUES, True), (1, False)])
+def test_low_scores_are_only_shuffled_for_users_who_may_need_them(spark, monkeypatch, bound, is_thinned):
+    monkeypatch.setattr(ranking, "FEWEST_THINNED_SCORES", 1)
+    monkeypatch.setattr(skew, "BROADCAST_VALUES", bound)
+    # User 0 has only low scores, and user 1 has seen all their high ones. Items tie in threes at single precision.
+    levels = [1e-60, *[1.0] * 7]
+    rows = [(user, item, levels[user] * (0.5 + item * 1e-12) ** (item // 3)) for user in range(8) for item in range(30)]
+    scores = small_table(spark, rows, "user_id bigint, item_id bigint, score double")
+    pairs = [*((1, item) for item in range(20)), (2, 0), (2, 0), (3, None), (None, 0), (9, 0)]
+    seen = small_table(spark, pairs, "user_id bigint, item_id bigint")
+    left = ranking.contenders(scores, seen, 2, "float(score)")
+    assert left.count() == (2 * 30 + 6 * 9 if is_thinned else len(rows))
+    lists = ranking.top_unseen(left, seen, 2, "float(score)").drop("score")
+    firsts = dict.fromkeys(range(8), 0) | {1: 20, 2: 1}
+    assert_same_rows(lists.collect(), [(user, first + n, n + 1) for user, first in firsts.items() for n in range(2)])
+
+
 def test_estimates_are_cut_to_their_contenders_before_they_are_shuffled(spark, large_plans, monkeypatch):
     rows, plans = [(user, item, 1.0 + item % 5) for user in range(3) for item in range(12)], []
 
